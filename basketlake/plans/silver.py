@@ -469,8 +469,17 @@ silver_order_campaigns AS (
 
 
 def with_silver(select_sql: str) -> str:
-    """A reference query: the silver CTEs, then ``select_sql``."""
-    return "WITH" + SILVER_SQL_CTES + select_sql
+    """A reference query: the silver CTEs, then ``select_sql``.
+
+    ``select_sql`` may open with its own ``WITH`` list; it is appended to the
+    silver one.
+    """
+    body = select_sql.lstrip()
+    if body.upper().startswith("WITH "):
+        body = ", " + body[5:]
+    elif not body.startswith(","):
+        body = "\n" + body
+    return "WITH" + SILVER_SQL_CTES + body
 
 
 SILVER_CUSTOMERS_SQL = with_silver("SELECT * FROM silver_customers")
