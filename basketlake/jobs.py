@@ -11,32 +11,62 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from basketlake.operators.rules import split_valid
 from basketlake.plans import gold_customers as GC
 from basketlake.plans import gold_sales as GS
 from basketlake.plans import gold_web as GW
+from basketlake.plans import history as H
+from basketlake.plans import quality as Q
 from basketlake.plans.layers import ShopLayers
+from basketlake.sources.landed import LANDED_COLUMNS, LOADED_TABLES
+from basketlake.sources.tables import publish, publish_and_read, warehouse
 
 
 def _layers(spark: SparkSession, root: str) -> ShopLayers:
     return ShopLayers(spark, root)
 
 
+def _spread(df: DataFrame, partition_col: str, key: str) -> DataFrame:
+    """Range-partition by the table partition column, then the key, so each
+    date lands in few files and a heavy date still spreads over tasks."""
+    return df.repartitionByRange(F.col(partition_col), F.col(key))
+
+
+def _published(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None,
+               key: str | None = None) -> DataFrame:
+    if partition_by:
+        df_w = _spread(df, partition_by, key) if key else df
+        return publish_and_read(df_w, warehouse(spark), name, [partition_by]).select(*df.columns)
+    return publish_and_read(df, warehouse(spark), name)
+
+
 # --------------------------------------------------------------------------- silver
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).customers
+    """Silver customers, published with their quarantine."""
+    L = _layers(spark, root)
+    publish(L.quarantined_customers, warehouse(spark), "quarantine_customers")
+    return _published(spark, L.customers, "silver_customers")
 
 
 def silver_products(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).products
+    L = _layers(spark, root)
+    publish(L.quarantined_products, warehouse(spark), "quarantine_products")
+    return _published(spark, L.products, "silver_products")
 
 
 def silver_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).campaigns
+    L = _layers(spark, root)
+    publish(L.quarantined_campaigns, warehouse(spark), "quarantine_campaigns")
+    return _published(spark, L.campaigns, "silver_campaigns")
 
 
 def silver_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).orders
+    L = _layers(spark, root)
+    publish(L.quarantined_orders, warehouse(spark), "quarantine_orders")
+    return _published(spark, L.orders, "silver_orders")
 
 
 def quarantine_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -44,20 +74,27 @@ def quarantine_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_website_events(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).events
+    """Silver events, published partitioned by event date, with their quarantine."""
+    L = _layers(spark, root)
+    publish(L.quarantined_events, warehouse(spark), "quarantine_website_events")
+    dated = L.events.withColumn("event_date", F.to_date("event_time"))
+    return _published(spark, dated, "silver_website_events", "event_date", "event_id").drop("event_date")
 
 
 def silver_order_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).order_campaigns
+    L = _layers(spark, root)
+    publish(L.dropped_order_campaigns, warehouse(spark), "dropped_order_campaigns")
+    return _published(spark, L.order_campaigns, "silver_order_campaigns")
 
 
 def enrich_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _layers(spark, root).enriched_orders
+    """Enriched order facts, published partitioned by order month."""
+    enriched = _layers(spark, root).enriched_orders.withColumn("order_month", GS.month_of())
+    return _published(spark, enriched, "enrich_orders", "order_month", "order_id").drop("order_month")
 
 
 def enrich_website_events(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
-    from basketlake.operators.rules import split_valid
     valid = split_valid(L.checked_events)[0]
     return GW.enrich_website_events(valid, L.products)
 
@@ -65,7 +102,9 @@ def enrich_website_events(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- gold: sales
 
 def revenue_by_month_category(spark: SparkSession, root: str) -> DataFrame:
-    return GS.revenue_by_month_category(_layers(spark, root).enriched_orders)
+    """The flagship gold table, published partitioned by month."""
+    gold = GS.revenue_by_month_category(_layers(spark, root).enriched_orders)
+    return _published(spark, gold, "revenue_by_month_category", "month")
 
 
 def revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -155,12 +194,12 @@ def product_pairs_same_day(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
-    return GC.customer_summary(L.customers, L.orders, L.events)
+    return _published(spark, GC.customer_summary(L.customers, L.orders, L.events), "customer_summary")
 
 
 def kpi_monthly_dashboard(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
-    return GC.kpi_monthly_dashboard(L.customers, L.orders, L.events)
+    return _published(spark, GC.kpi_monthly_dashboard(L.customers, L.orders, L.events), "kpi_monthly_dashboard")
 
 
 def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +207,10 @@ def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_audience(spark: SparkSession, root: str) -> DataFrame:
-    return GC.campaign_audience(_layers(spark, root).customers)
+    """The e-mail audience, handed over as a CSV folder with header."""
+    audience = GC.campaign_audience(_layers(spark, root).customers)
+    path = publish(audience, warehouse(spark), "campaign_audience", fmt="csv", options={"header": "true"})
+    return spark.read.schema(audience.schema).option("header", "true").csv(path)
 
 
 def marketing_roi_by_campaign(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +259,9 @@ def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sessionize_events(spark: SparkSession, root: str) -> DataFrame:
-    return GW.sessionize_events(_layers(spark, root).events)
+    """Visits, published partitioned by session date."""
+    sessions = GW.sessionize_events(_layers(spark, root).events).withColumn("session_date", F.to_date("session_start"))
+    return _published(spark, sessions, "sessions", "session_date", "customer_id").drop("session_date")
 
 
 def session_metrics_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -232,3 +276,52 @@ def last_visit_before_order(spark: SparkSession, root: str) -> DataFrame:
 def product_views_vs_orders(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
     return GW.product_views_vs_orders(enrich_website_events(spark, root), L.orders, L.products)
+
+
+# --------------------------------------------------------------------------- quality
+
+def _raw_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    L = _layers(spark, root)
+    return {n: L.raw(n) for n in names}
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return Q.table_row_counts(_raw_tables(spark, root, LOADED_TABLES))
+
+
+def quality_report_orders(spark: SparkSession, root: str) -> DataFrame:
+    L = _layers(spark, root)
+    return Q.quality_report_orders(L.raw("retail_orders"), L.customers, L.products)
+
+
+def quality_report_customers(spark: SparkSession, root: str) -> DataFrame:
+    return Q.quality_report_customers(_layers(spark, root).raw("customers"))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return Q.orphan_references(_raw_tables(spark, root, LOADED_TABLES))
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    return Q.profile_columns(_raw_tables(spark, root, list(LANDED_COLUMNS)))
+
+
+# --------------------------------------------------------------------------- history
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    history = H.customer_history(_layers(spark, root).raw("customers"))
+    return _published(spark, history, "customer_history")
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return H.product_price_history(_layers(spark, root).raw("products"))
+
+
+def order_price_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    L = _layers(spark, root)
+    return H.order_price_mismatch(L.orders, H.product_price_history(L.raw("products")))
+
+
+def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    identities = H.customer_identity_resolution(_layers(spark, root).raw("customers"))
+    return _published(spark, identities, "customer_identity_map")

@@ -1,0 +1,6 @@
+from basketlake.plans import quality as Q, history as H
+PAIRS = {"table_row_counts": Q.TABLE_ROW_COUNTS_SQL, "quality_report_orders": Q.QUALITY_REPORT_ORDERS_SQL,
+         "quality_report_customers": Q.QUALITY_REPORT_CUSTOMERS_SQL, "orphan_references": Q.ORPHAN_REFERENCES_SQL,
+         "profile_columns": Q.PROFILE_COLUMNS_SQL, "customer_history": H.CUSTOMER_HISTORY_SQL,
+         "product_price_history": H.PRODUCT_PRICE_HISTORY_SQL, "order_price_mismatch": H.ORDER_PRICE_MISMATCH_SQL,
+         "customer_identity_resolution": H.CUSTOMER_IDENTITY_RESOLUTION_SQL}

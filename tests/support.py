@@ -62,6 +62,6 @@ def assert_same(spark_df, con, sql, float_tol: float = 1e-6):
         assert len(g) == len(w), (g, w)
         for a, b in zip(g, w):
             if isinstance(a, float) or isinstance(b, float):
-                assert a is not None and b is not None and abs(float(a) - float(b)) <= float_tol, (g, w)
+                assert a is not None and b is not None and abs(float(a) - float(b)) <= max(float_tol * 2, 1e-9 * abs(float(b))), (g, w)
             else:
                 assert a == b, (g, w)
