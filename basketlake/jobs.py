@@ -18,9 +18,11 @@ from basketlake.plans import gold_customers as GC
 from basketlake.plans import gold_sales as GS
 from basketlake.plans import gold_web as GW
 from basketlake.plans import history as H
+from basketlake.plans import incremental as INC
 from basketlake.plans import quality as Q
 from basketlake.plans.layers import ShopLayers
 from basketlake.sources.landed import LANDED_COLUMNS, LOADED_TABLES
+from basketlake.sources.order_feed import bind_feed_lines
 from basketlake.sources.tables import publish, publish_and_read, warehouse
 
 
@@ -325,3 +327,33 @@ def order_price_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     identities = H.customer_identity_resolution(_layers(spark, root).raw("customers"))
     return _published(spark, identities, "customer_identity_map")
+
+
+# --------------------------------------------------------------------------- order feed
+
+def ingest_order_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Bind the raw feed lines by header name and land them in bronze."""
+    bronze = bind_feed_lines(_layers(spark, root).raw("order_feed_lines"))
+    return _published(spark, bronze, "bronze_orders")
+
+
+def _merge_feed(spark: SparkSession, root: str):
+    L = _layers(spark, root)
+    bronze = bind_feed_lines(L.raw("order_feed_lines"))
+    merged, quarantined, changed = INC.upsert_orders(L.orders, bronze, L.customers, L.products)
+    return L, merged, quarantined, changed
+
+
+def upsert_orders_from_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the feed into current orders and publish the next orders version."""
+    _, merged, quarantined, _ = _merge_feed(spark, root)
+    publish(quarantined, warehouse(spark), "quarantine_order_feed")
+    return _published(spark, merged, "orders")
+
+
+def refresh_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the monthly revenue table for the months the feed touched."""
+    L, merged, _, changed = _merge_feed(spark, root)
+    before = GS.revenue_by_month_category(L.enriched_orders)
+    after = INC.refresh_monthly_revenue(before, L.orders, merged, changed, L.products)
+    return _published(spark, after, "revenue_by_month_category", "month")

@@ -4,3 +4,6 @@ PAIRS = {"table_row_counts": Q.TABLE_ROW_COUNTS_SQL, "quality_report_orders": Q.
          "profile_columns": Q.PROFILE_COLUMNS_SQL, "customer_history": H.CUSTOMER_HISTORY_SQL,
          "product_price_history": H.PRODUCT_PRICE_HISTORY_SQL, "order_price_mismatch": H.ORDER_PRICE_MISMATCH_SQL,
          "customer_identity_resolution": H.CUSTOMER_IDENTITY_RESOLUTION_SQL}
+from basketlake.plans import incremental as INC
+PAIRS.update({"ingest_order_feed": INC.INGEST_ORDER_FEED_SQL, "upsert_orders_from_feed": INC.UPSERT_ORDERS_FROM_FEED_SQL,
+              "refresh_monthly_revenue": INC.REFRESH_MONTHLY_REVENUE_SQL})
