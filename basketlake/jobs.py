@@ -17,11 +17,15 @@ from basketlake.operators.rules import split_valid
 from basketlake.plans import gold_customers as GC
 from basketlake.plans import gold_sales as GS
 from basketlake.plans import gold_web as GW
+from basketlake.plans import generate as G
 from basketlake.plans import history as H
+from basketlake.plans import estimates as EST
 from basketlake.plans import incremental as INC
+from basketlake.plans import medallion as MED
 from basketlake.plans import quality as Q
 from basketlake.plans.layers import ShopLayers
 from basketlake.sources.landed import LANDED_COLUMNS, LOADED_TABLES
+from basketlake.sources.csv_tables import read_csv, write_csv
 from basketlake.sources.order_feed import bind_feed_lines
 from basketlake.sources.tables import publish, publish_and_read, warehouse
 
@@ -357,3 +361,91 @@ def refresh_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     before = GS.revenue_by_month_category(L.enriched_orders)
     after = INC.refresh_monthly_revenue(before, L.orders, merged, changed, L.products)
     return _published(spark, after, "revenue_by_month_category", "month")
+
+
+# --------------------------------------------------------------------------- generators
+# Generated tables are sized like the landed data they imitate (the number
+# of current rows of the matching silver table), with a fixed seed.
+
+GENERATOR_SEED = 42
+
+
+def _out(spark: SparkSession, name: str) -> str:
+    return f"{warehouse(spark)}/generated/{name}"
+
+
+def generate_products(spark: SparkSession, root: str) -> DataFrame:
+    L = _layers(spark, root)
+    specs = G.load_specs(L.category_specs)
+    products = G.generate_products(spark, specs, L.products.count(), GENERATOR_SEED)
+    path = _out(spark, "products")
+    write_csv(products, path)
+    return read_csv(spark, path, G.PRODUCTS_SCHEMA)
+
+
+def _csv_parents(spark: SparkSession, L: ShopLayers):
+    """Hand the silver parents over as CSV folders and read them back by name.
+
+    Products are written with the key last, as some sources deliver them.
+    """
+    cust_path, prod_path = _out(spark, "parent_customers"), _out(spark, "parent_products")
+    write_csv(L.customers.select(*G.CUSTOMERS_SCHEMA.names), cust_path)
+    write_csv(L.products.select(*G.PRODUCTS_SCHEMA.names[1:], "product_id"), prod_path)
+    return read_csv(spark, cust_path, G.CUSTOMERS_SCHEMA), read_csv(spark, prod_path, G.PRODUCTS_SCHEMA)
+
+
+def generate_orders(spark: SparkSession, root: str) -> DataFrame:
+    L = _layers(spark, root)
+    customers, products = _csv_parents(spark, L)
+    orders = G.generate_orders(spark, customers, products, L.orders.count(), GENERATOR_SEED)
+    path = _out(spark, "orders")
+    write_csv(orders, path)
+    return read_csv(spark, path, G.ORDERS_SCHEMA)
+
+
+def generate_website_events(spark: SparkSession, root: str) -> DataFrame:
+    L = _layers(spark, root)
+    events = G.generate_website_events(spark, L.customers, L.events.count(), GENERATOR_SEED)
+    path = _out(spark, "website_events")
+    write_csv(events, path)
+    return read_csv(spark, path, G.EVENTS_SCHEMA)
+
+
+def generate_shop_dataset(spark: SparkSession, root: str) -> DataFrame:
+    import datetime as dt
+    L = _layers(spark, root)
+    specs = G.load_specs(L.category_specs)
+    return G.generate_shop_dataset(
+        spark, specs, _out(spark, "shop"), GENERATOR_SEED, dt.date(2025, 12, 31),
+        products=L.products.count(), customers=L.customers.count(), orders=L.orders.count(),
+        campaigns=L.campaigns.count(), events=L.events.count())
+
+
+# --------------------------------------------------------------------------- estimates and samples
+
+def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return EST.approx_daily_visitors(_layers(spark, root).events)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return EST.approx_order_value_quantiles(_layers(spark, root).enriched_orders)
+
+
+def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
+    return EST.approx_top_pages(_layers(spark, root).events)
+
+
+def sample_customers_stratified(spark: SparkSession, root: str) -> DataFrame:
+    return EST.sample_customers_stratified(_layers(spark, root).customers)
+
+
+# --------------------------------------------------------------------------- platform
+
+def medallion_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish every layer from the raw tables; report rows per output."""
+    return MED.full_refresh(spark, _layers(spark, root), f"{warehouse(spark)}/medallion")
+
+
+def sql_analytics(spark: SparkSession, root: str) -> DataFrame:
+    """Register the silver and gold tables as views and answer an analyst's SQL."""
+    return MED.sql_analytics(spark, _layers(spark, root))

@@ -7,3 +7,6 @@ PAIRS = {"table_row_counts": Q.TABLE_ROW_COUNTS_SQL, "quality_report_orders": Q.
 from basketlake.plans import incremental as INC
 PAIRS.update({"ingest_order_feed": INC.INGEST_ORDER_FEED_SQL, "upsert_orders_from_feed": INC.UPSERT_ORDERS_FROM_FEED_SQL,
               "refresh_monthly_revenue": INC.REFRESH_MONTHLY_REVENUE_SQL})
+from basketlake.plans import estimates as EST, medallion as MED
+PAIRS.update({"sample_customers_stratified": EST.SAMPLE_CUSTOMERS_STRATIFIED_SQL,
+              "medallion_full_refresh": MED.MEDALLION_FULL_REFRESH_SQL, "sql_analytics": MED.SQL_ANALYTICS_SQL})
