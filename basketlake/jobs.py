@@ -22,6 +22,7 @@ from basketlake.plans import history as H
 from basketlake.plans import estimates as EST
 from basketlake.plans import incremental as INC
 from basketlake.plans import medallion as MED
+from basketlake.plans import models as ML
 from basketlake.plans import quality as Q
 from basketlake.plans.layers import ShopLayers
 from basketlake.sources.landed import LANDED_COLUMNS, LOADED_TABLES
@@ -449,3 +450,35 @@ def medallion_full_refresh(spark: SparkSession, root: str) -> DataFrame:
 def sql_analytics(spark: SparkSession, root: str) -> DataFrame:
     """Register the silver and gold tables as views and answer an analyst's SQL."""
     return MED.sql_analytics(spark, _layers(spark, root))
+
+
+# --------------------------------------------------------------------------- models
+
+def repurchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Score buyers' chance of ordering in the half year after the cutoff; saves the model."""
+    L = _layers(spark, root)
+    return ML.repurchase_propensity(L.customers, L.orders, L.events,
+                                    model_path=f"{warehouse(spark)}/models/repurchase_propensity")
+
+
+def clv_forecast(spark: SparkSession, root: str) -> DataFrame:
+    L = _layers(spark, root)
+    return ML.clv_forecast(L.customers, L.orders, L.events)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    L = _layers(spark, root)
+    return ML.customer_segments(L.customers, L.orders, L.events)
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    L = _layers(spark, root)
+    return ML.product_recommendations(L.orders, L.events, L.products)
+
+
+def demand_forecast_category(spark: SparkSession, root: str) -> DataFrame:
+    return ML.demand_forecast_category(_layers(spark, root).enriched_orders)
+
+
+def session_conversion_model(spark: SparkSession, root: str) -> DataFrame:
+    return ML.session_conversion_model(_layers(spark, root).events)
