@@ -32,7 +32,7 @@ from basketlake.sources.tables import publish, publish_and_read, warehouse
 
 
 def _layers(spark: SparkSession, root: str) -> ShopLayers:
-    return ShopLayers(spark, root)
+    return ShopLayers.shared(spark, root)
 
 
 def _spread(df: DataFrame, partition_col: str, key: str) -> DataFrame:

@@ -4,6 +4,11 @@
 silver, quarantine and enriched DataFrames once per instance, so every job
 that needs, say, silver orders and enriched orders shares one plan (and
 Spark reuses the shared shuffles).  Nothing here triggers an action.
+
+``ShopLayers.shared(spark, root)`` returns one instance per session and
+landing root whose silver tables are persisted (memory, spilling to disk)
+the first time a job computes them, so a session that runs many jobs over
+the same landing zone cleanses and versions the raw loads once.
 """
 
 from __future__ import annotations
@@ -11,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.plans import silver as S
@@ -18,12 +24,29 @@ from basketlake.session import ensure_utc
 from basketlake.sources.landed import read_landed
 
 
+_SHARED: dict[tuple[int, str, str], "ShopLayers"] = {}
+
+
 class ShopLayers:
-    def __init__(self, spark: SparkSession, root: str, as_of: dt.date | str = S.DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.date | str = S.DEFAULT_AS_OF,
+                 persist: bool = False):
         ensure_utc(spark)
         self.spark = spark
         self.root = root
         self.as_of = as_of
+        self._persist = persist
+
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str, as_of: dt.date | str = S.DEFAULT_AS_OF) -> "ShopLayers":
+        key = (id(spark), root, str(as_of))
+        layers = _SHARED.get(key)
+        if layers is None or layers.spark is not spark:
+            layers = cls(spark, root, as_of, persist=True)
+            _SHARED[key] = layers
+        return layers
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
 
     def raw(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name)
@@ -35,19 +58,19 @@ class ShopLayers:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return S.silver_customers(self.raw("customers"), self.as_of)
+        return self._keep(S.silver_customers(self.raw("customers"), self.as_of))
 
     @cached_property
     def products(self) -> DataFrame:
-        return S.silver_products(self.raw("products"), self.category_specs)
+        return self._keep(S.silver_products(self.raw("products"), self.category_specs))
 
     @cached_property
     def campaigns(self) -> DataFrame:
-        return S.silver_campaigns(self.raw("campaigns"))
+        return self._keep(S.silver_campaigns(self.raw("campaigns")))
 
     @cached_property
     def checked_orders(self) -> DataFrame:
-        return S.checked_orders(self.raw("retail_orders"), self.customers, self.products, self.as_of)
+        return self._keep(S.checked_orders(self.raw("retail_orders"), self.customers, self.products, self.as_of))
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -63,7 +86,7 @@ class ShopLayers:
 
     @cached_property
     def checked_events(self) -> DataFrame:
-        return S.checked_events(self.raw("website_events"), self.customers)
+        return self._keep(S.checked_events(self.raw("website_events"), self.customers))
 
     @cached_property
     def events(self) -> DataFrame:
@@ -71,7 +94,7 @@ class ShopLayers:
 
     @cached_property
     def checked_order_campaigns(self) -> DataFrame:
-        return S.checked_order_campaigns(self.raw("order_campaigns"), self.orders, self.campaigns)
+        return self._keep(S.checked_order_campaigns(self.raw("order_campaigns"), self.orders, self.campaigns))
 
     @cached_property
     def order_campaigns(self) -> DataFrame:
