@@ -460,22 +460,39 @@ FROM silver_orders WHERE order_date <= DATE '2025-12-31' GROUP BY customer_id
 
 # --------------------------------------------------------------------------- baskets
 
-def product_pairs_same_day(orders: DataFrame, min_baskets: int = 5) -> DataFrame:
+def product_pairs_same_day(orders: DataFrame, min_baskets: int = 5, chunk: int = 256) -> DataFrame:
     """Pairs of distinct products bought by one customer on one day.
 
-    Baskets are (customer, day) with their distinct products.  The pairs come
-    from a self-join on the basket; a very large basket (a reseller's day)
-    shows up as a skewed join partition that adaptive execution splits
-    across tasks.  ``support`` divides by the baskets with two or more
-    distinct products.
+    Baskets are (customer, day) with their distinct products; ``support``
+    divides by the baskets with two or more distinct products.
+
+    Only products found in at least ``min_baskets`` baskets can be in a
+    reported pair, so the others are dropped first.  A basket with k
+    remaining products is cut into ceil(k / chunk) product chunks by a hash
+    of the product, and pairs are formed per pair of chunks (an equi-join on
+    basket and chunk pair), so a reseller's day with thousands of products
+    is spread over many tasks of at most chunk x chunk pairs each.
     """
-    items = orders.select("customer_id", "order_date", "product_id").distinct()
-    a = items.select("customer_id", "order_date", F.col("product_id").alias("product_a"))
-    b = items.select("customer_id", "order_date", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, ["customer_id", "order_date"]).filter(F.col("product_a") < F.col("product_b"))
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets")))
-    multi = (items.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("__k"))
+    basket = ["customer_id", "order_date"]
+    items = orders.select(*basket, "product_id").distinct()
+    multi = (items.groupBy(*basket).agg(F.count(F.lit(1)).alias("__k"))
              .filter(F.col("__k") >= 2).agg(F.count(F.lit(1)).alias("__multi")))
+    frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("__b"))
+                .filter(F.col("__b") >= min_baskets).select("product_id"))
+    kept = items.join(frequent, "product_id", "left_semi")
+    sized = kept.withColumn("__chunks", F.ceil(F.count(F.lit(1)).over(Window.partitionBy(*basket)) / chunk))
+    sized = sized.withColumn("__c", F.pmod(F.xxhash64("product_id"), F.col("__chunks")))
+    offsets = F.sequence(F.lit(0), F.col("__chunks") - 1)
+    left = sized.select(*basket, F.col("product_id").alias("product_a"), F.col("__c").alias("__i"),
+                        F.explode(offsets).alias("__j")).filter(F.col("__j") >= F.col("__i"))
+    right = sized.select(*basket, F.col("product_id").alias("product_b"), F.col("__c").alias("__j"),
+                         F.explode(offsets).alias("__i")).filter(F.col("__i") <= F.col("__j"))
+    joined = left.join(right, [*basket, "__i", "__j"])
+    same_chunk = F.col("__i") == F.col("__j")
+    pairs = (joined.filter(~same_chunk | (F.col("product_a") < F.col("product_b")))
+             .select(F.least("product_a", "product_b").alias("product_a"),
+                     F.greatest("product_a", "product_b").alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets")))
     return (attach_single_row(pairs.filter(F.col("baskets") >= min_baskets), multi)
             .select("product_a", "product_b", "baskets", ratio(F.col("baskets"), F.col("__multi")).alias("support")))
 

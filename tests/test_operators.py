@@ -108,3 +108,30 @@ def test_dense_index_is_a_permutation_independent_of_partitioning(spark):
     b = {r["k"]: r["idx"] for r in dense_index(many, "k", buckets=16).collect()}
     assert a == b
     assert sorted(a.values()) == list(range(500))
+
+
+def test_product_pairs_with_chunked_baskets_match_brute_force(spark):
+    import itertools
+    from basketlake.plans.gold_sales import product_pairs_same_day
+    rng = random.Random(17)
+    rows, n = [], 0
+    for c in range(30):
+        for d in range(3):
+            size = 40 if c == 0 else rng.randint(1, 6)      # one very large basket
+            for p in rng.sample(range(60), size):
+                n += 1
+                rows.append((f"O{n:06d}", f"C{c:06d}", dt.date(2024, 1, 1 + d), f"P{p:06d}"))
+    rows.append((f"O{n + 1:06d}", "C000001", dt.date(2024, 1, 1), rows[-1][3]))   # a repeat in a basket
+    df = spark.createDataFrame(rows, "order_id string, customer_id string, order_date date, product_id string")
+    baskets = {}
+    for _, c, d, p in rows:
+        baskets.setdefault((c, d), set()).add(p)
+    counts = {}
+    for prods in baskets.values():
+        for a, b in itertools.combinations(sorted(prods), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    multi = sum(1 for v in baskets.values() if len(v) >= 2)
+    want = {k: (v, round(v / multi, 6)) for k, v in counts.items() if v >= 3}
+    got = {(r["product_a"], r["product_b"]): (r["baskets"], r["support"])
+           for r in product_pairs_same_day(df, min_baskets=3, chunk=7).collect()}
+    assert got == want
