@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
@@ -46,9 +46,17 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 
 # --------------------------------------------------------------------------- rule reports
 
-def _duplicate(key: str) -> F.Column:
-    n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return F.when(F.col(key).isNull() | (F.col(key) == ""), F.lit(False)).otherwise(n > 1)
+def with_duplicate_flag(df: DataFrame, key: str) -> DataFrame:
+    """Add ``__dup``: the key is on more than one row (null or empty keys never are).
+
+    Rows per key come from a partially aggregated count joined back on the
+    key, so a key repeated on a large share of rows is pre-counted map-side
+    and its join partition can be split by adaptive execution.
+    """
+    counts = (df.filter(F.col(key).isNotNull() & (F.col(key) != "")).groupBy(key)
+              .agg(F.count(F.lit(1)).alias("__rows_per_key")))
+    return (df.join(counts, key, "left")
+            .withColumn("__dup", F.coalesce(F.col("__rows_per_key") > 1, F.lit(False))).drop("__rows_per_key"))
 
 
 def quality_report_orders(raw_orders: DataFrame, customers: DataFrame, products: DataFrame,
@@ -56,7 +64,7 @@ def quality_report_orders(raw_orders: DataFrame, customers: DataFrame, products:
     o = raw_orders.select(norm_id("order_id").alias("order_id"), norm_id("customer_id").alias("customer_id"),
                           norm_id("product_id").alias("product_id"), "order_date", "quantity", "unit_price",
                           "discount")
-    o = o.withColumn("__dup", _duplicate("order_id"))
+    o = with_duplicate_flag(o, "order_id")
     cust = customers.select("customer_id", "registration_date", F.lit(True).alias("__kc"))
     prod = products.select("product_id", F.lit(True).alias("__kp"))
     j = o.join(cust, "customer_id", "left").join(prod, "product_id", "left")
@@ -110,7 +118,7 @@ def quality_report_customers(raw_customers: DataFrame, as_of: dt.date | str = DE
     c = raw_customers.select(norm_id("customer_id").alias("customer_id"), blank_to_null("email").alias("email"),
                              F.trim("country").alias("country"), F.trim("loyalty_tier").alias("tier"),
                              "registration_date", "marketing_opt_in")
-    c = c.withColumn("__dup", _duplicate("customer_id"))
+    c = with_duplicate_flag(c, "customer_id")
     email, reg = F.col("email"), F.col("registration_date")
     rules = {
         "bad_key": ~F.coalesce(well_formed_key("customer_id", "C"), F.lit(False)),
