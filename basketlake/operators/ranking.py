@@ -68,9 +68,10 @@ def count_below(df: DataFrame, value: str, descending: bool = False, ranges: int
 def attach_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate (such as a total) to every row.
 
-    The one-row side is broadcast and joined on a constant key: an equi-join
-    with a build side of exactly one row.
+    Each column becomes a scalar subquery: Spark computes the aggregate once
+    and uses its value as a constant, with no join at all.
     """
-    key = "__attach_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(single.withColumn(key, F.lit(1))), key).drop(key))
+    out = df
+    for name in single.columns:
+        out = out.withColumn(name, single.select(name).scalar())
+    return out
