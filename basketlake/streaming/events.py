@@ -109,13 +109,16 @@ _VIEWS_SCHEMA = StructType([StructField("window_start", TimestampType()), Struct
 
 
 def page_views_windowed(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                        loads_per_trigger: int = 64) -> None:
+                        loads_per_trigger: int = 64, final_out: str | None = None) -> None:
     """Hourly views per site section; late rows and repeated event ids are dropped.
 
     Each micro-batch appends its kept rows' counts per (hour, section); the
-    table's totals per key are the running counts.
+    table's totals per key are the running counts.  Once the watermark
+    passes a window's end no later row can enter it, and the window is
+    emitted with its final count to ``final_out`` (default ``out + "_final"``).
     """
     state = f"{checkpoint}/state"
+    final_out = final_out or f"{out.rstrip('/')}_final"
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = _normalised(batch).persist()
@@ -127,12 +130,34 @@ def page_views_windowed(spark: SparkSession, landing: str, out: str, checkpoint:
                   .agg(F.count(F.lit(1)).alias("views")))
         write_epoch(counts, out, epoch)
         _save_max(batch, prior, state, epoch)
+        new_max = _prior_max(spark, state, epoch + 1)
+        _emit_final_windows(spark, out, final_out, epoch, prior, new_max)
         batch.unpersist()
 
     run_available(spark, load_stream(spark, landing, EVENT_SCHEMA, loads_per_trigger), handle,
                   f"{checkpoint}/progress", "page_views_windowed")
 
 
+def _emit_final_windows(spark: SparkSession, out: str, final_out: str, epoch: int, prior_max, new_max) -> None:
+    """Emit the windows whose end the watermark passed in this micro-batch."""
+    if new_max is None:
+        return
+    hour = 3600 * 1_000_000
+    new_wm = _micros(new_max) - DELAY_MICROS
+    ends = F.unix_micros("window_start") + hour
+    closing = ends <= F.lit(new_wm)
+    if prior_max is not None:
+        closing = closing & (ends > F.lit(_micros(prior_max) - DELAY_MICROS))
+    totals = (read_epochs(spark, out, _VIEWS_SCHEMA, before=epoch + 1).filter(closing)
+              .groupBy("window_start", "section").agg(F.sum("views").cast("bigint").alias("views")))
+    write_epoch(totals, final_out, epoch)
+
+
+def read_final_page_views(spark: SparkSession, out: str, final_out: str | None = None) -> DataFrame:
+    """Windows emitted as final so far (each exactly once)."""
+    return read_epochs(spark, final_out or f"{out.rstrip('/')}_final", _VIEWS_SCHEMA).drop("epoch")
+
+
 def read_page_views(spark: SparkSession, out: str) -> DataFrame:
     return (read_epochs(spark, out, _VIEWS_SCHEMA).groupBy("window_start", "section")
             .agg(F.sum("views").cast("bigint").alias("views")))

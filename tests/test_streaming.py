@@ -92,3 +92,13 @@ def test_feed_ingest_lands_each_file_once(spark, tmp_path):
     rows = {r["line_no"]: r for r in spark.read.parquet(bronze).collect() if r["file_name"].endswith("03/orders-0000.csv")}
     assert len(spark.read.parquet(bronze).collect()) == 3
     assert rows[2]["order_id"] == "O000002" and rows[3]["raw_line"] == "broken"
+
+
+def test_final_windows_are_emitted_once_with_their_final_counts(spark, tmp_path):
+    base = str(tmp_path / "w")
+    views, _ = _run_views(spark, base, [[1, 2], [3, 4], [5]])
+    final = EV.read_final_page_views(spark, f"{base}/out").collect()
+    keys = [(r["window_start"], r["section"]) for r in final]
+    assert len(keys) == len(set(keys)) > 0
+    totals = {(r["window_start"], r["section"]): r["views"] for r in views}
+    assert all(totals[(r["window_start"], r["section"])] == r["views"] for r in final)
