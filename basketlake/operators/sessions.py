@@ -47,3 +47,34 @@ def assign_sessions(events: DataFrame, user: str = "customer_id", time: str = "e
     out = e.join(days.select(user, "__day", "__offset", "__cont"), [user, "__day"])
     return (out.withColumn("session_no", (F.col("__offset") + F.col("__local") - F.col("__cont")).cast("int"))
             .drop("__t", "__day", "__new", "__local", "__offset", "__cont"))
+
+
+def merge_intervals(items: DataFrame, user: str = "customer_id", first: str = "__first", last: str = "__last",
+                    gap: int = 1800 * 1_000_000) -> DataFrame:
+    """Number the sessions formed by time intervals (events or open sessions).
+
+    Items are ordered per user by (first, last); an item starts a new
+    session when its start is more than ``gap`` after the latest end of all
+    items before it.  Times are microseconds.  The work is split by the UTC
+    day of ``first``: a window per (user, day) sees only that day's items,
+    and the latest end of all earlier days comes from a window over one
+    summary row per (user, day).  Adds ``session_no`` (1-based per user).
+    """
+    day_of = F.floor(F.col(first) / F.lit(86_400_000_000)).cast("long")
+    it = items.withColumn("__d", day_of)
+    days = it.groupBy(user, "__d").agg(F.max(last).alias("__day_last"))
+    by_day = Window.partitionBy(user).orderBy("__d")
+    days = days.withColumn("__pm", F.max("__day_last").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    it = it.join(days.select(user, "__d", "__pm"), [user, "__d"])
+    # Both passes below share one sort, so tied (identical) items keep one order.
+    in_day = Window.partitionBy(user, "__d").orderBy(first, last)
+    it = it.withColumn("__lm", F.max(last).over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
+    reach = F.greatest(F.col("__lm"), F.col("__pm"))
+    it = it.withColumn("__new", F.when(reach.isNull() | ((F.col(first) - reach) > gap), 1).otherwise(0))
+    it = it.withColumn("__local", F.sum("__new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = it.groupBy(user, "__d").agg(F.sum("__new").alias("__started"))
+    starts = starts.withColumn("__offset", F.coalesce(
+        F.sum("__started").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    out = it.join(starts.select(user, "__d", "__offset"), [user, "__d"])
+    return (out.withColumn("session_no", (F.col("__offset") + F.col("__local")).cast("int"))
+            .drop("__d", "__lm", "__pm", "__new", "__local", "__offset"))

@@ -22,6 +22,7 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
 
 from basketlake.functions.cleansing import norm_id
 from basketlake.functions.pages import PAGE_PURCHASE, clean_page, section
+from basketlake.operators.sessions import merge_intervals
 from basketlake.operators.versions import first_arrival
 from basketlake.streaming.runner import load_stream, read_epochs, run_available, write_epoch
 
@@ -213,12 +214,8 @@ _SESSION_SCHEMA = StructType([
 
 def _merge_sessions(items: DataFrame, gap_micros: int) -> DataFrame:
     """Merge time-ordered items (events or open sessions) of each visitor into sessions."""
-    w = Window.partitionBy("customer_id").orderBy("__first", "__last")
-    reach = F.max("__last").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = items.withColumn("__new", F.when(reach.isNull() | ((F.col("__first") - reach) > gap_micros), 1)
-                              .otherwise(0))
-    numbered = starts.withColumn("__sid", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy("customer_id", "__sid")
+    numbered = merge_intervals(items, "customer_id", "__first", "__last", gap_micros)
+    return (numbered.groupBy("customer_id", F.col("session_no").alias("__sid"))
             .agg(F.min("__first").alias("__first"), F.max("__last").alias("__last"),
                  F.sum("__n").alias("__n"), F.max("__conv").alias("__conv")))
 

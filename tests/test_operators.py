@@ -135,3 +135,29 @@ def test_product_pairs_with_chunked_baskets_match_brute_force(spark):
     got = {(r["product_a"], r["product_b"]): (r["baskets"], r["support"])
            for r in product_pairs_same_day(df, min_baskets=3, chunk=7).collect()}
     assert got == want
+
+
+def test_interval_merge_matches_brute_force(spark):
+    from basketlake.operators.sessions import merge_intervals
+    rng = random.Random(23)
+    day = 86_400_000_000
+    gap = 1800 * 1_000_000
+    items = []
+    for i in range(500):
+        user = rng.choice(["U1", "U2", "U3"])
+        start = rng.randint(0, 4 * day)
+        length = rng.choice([0, 0, 0, rng.randint(0, 2 * day)])     # open sessions may span days
+        items.append((user, start, start + length, i))
+    items += [(u, f, last, 1000 + i) for i, (u, f, last, _) in enumerate(items[:40])]    # exact repeats
+    df = spark.createDataFrame(items, "customer_id string, __first long, __last long, id int")
+    got = {r["id"]: r["session_no"] for r in merge_intervals(df.repartition(5), gap=gap).collect()}
+    want = {}
+    for user in {u for u, *_ in items}:
+        mine = sorted((f, l, i) for u, f, l, i in items if u == user)
+        n, reach = 0, None
+        for f, l, i in mine:
+            if reach is None or f - reach > gap:
+                n += 1
+            want[i] = n
+            reach = l if reach is None else max(reach, l)
+    assert got == want
