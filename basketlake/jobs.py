@@ -111,7 +111,7 @@ def enrich_website_events(spark: SparkSession, root: str) -> DataFrame:
 def revenue_by_month_category(spark: SparkSession, root: str) -> DataFrame:
     """The flagship gold table, published partitioned by month."""
     gold = GS.revenue_by_month_category(_layers(spark, root).enriched_orders)
-    return _published(spark, gold, "revenue_by_month_category", "month")
+    return _published(spark, gold, "revenue_by_month_category", "month", "category")
 
 
 def revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -361,7 +361,7 @@ def refresh_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     L, merged, _, changed = _merge_feed(spark, root)
     before = GS.revenue_by_month_category(L.enriched_orders)
     after = INC.refresh_monthly_revenue(before, L.orders, merged, changed, L.products)
-    return _published(spark, after, "revenue_by_month_category", "month")
+    return _published(spark, after, "revenue_by_month_category", "month", "category")
 
 
 # --------------------------------------------------------------------------- generators
