@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.llm import language_id, lm_scoring, quality
 from basketlake.llm.exact_dedup import exact_duplicates
 from basketlake.llm.line_dedup import drop_repeated_lines
 
@@ -22,3 +23,36 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """Lines before, lines dropped and a digest of the text left, per document."""
     return drop_repeated_lines(_documents(spark, root)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _labels(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/labels.parquet")
+
+
+def _fold(of: int) -> Column:
+    """Which of ``of`` folds a document belongs to, by its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(of))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; fold 2 of 4 is never learnt from."""
+    docs = _documents(spark, root)
+    model = language_id.train(language_id.labelled_sample(docs.filter(_fold(4) != 2)))
+    return (language_id.identify_languages(docs, model, keep=["doc_id"])
+            .withColumn("held_out", F.coalesce(_fold(4) == 2, F.lit(False))))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; fold 1 of 3 is never learnt from."""
+    docs = _documents(spark, root)
+    model = quality.train(*quality.labelled_features(docs, _labels(spark, root).filter(_fold(3) != 1)))
+    return (quality.score_quality(docs, model, keep=["doc_id"])
+            .withColumn("held_out", F.coalesce(_fold(3) == 1, F.lit(False))))
+
+
+def document_lm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How much closer each document is to well-rated documents than to the whole corpus."""
+    good = (_labels(spark, root).filter("doc_id is not null").groupBy("doc_id")
+            .agg((F.min("quality") == 1).alias("target")))
+    docs = _documents(spark, root).select("doc_id", "text").join(good, "doc_id", "left")
+    return lm_scoring.score_documents(docs, keep=["doc_id"])

@@ -8,10 +8,15 @@ working memory of a task does not depend on the batch size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+Compute = Callable[[pa.Array], "Sequence[np.ndarray | pa.Array]"]
 
 SLICE_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -98,3 +103,32 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(1, size):
         runs = runs * THIRD + words[k:len(words) - size + 1 + k]
     return np.unique(mix(runs + np.uint64(size)))
+
+
+def with_text_columns(docs: DataFrame, text_col: str, fields: str, compute: Compute,
+                      keep: Sequence[str] | None = None) -> DataFrame:
+    """``docs`` with columns computed from whole texts, batch by batch on the executors.
+
+    ``compute`` gets the text column of a batch and returns one array per
+    field.  ``keep`` lists the columns of ``docs`` to return (default: all);
+    a column named like a new field is replaced.
+    """
+    new = T.StructType.fromDDL(fields)
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in new.names]
+    schema = T.StructType([docs.schema[c] for c in kept] + new.fields)
+    text_at = len(kept)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(k) for k in range(text_at)]
+            columns += [pa.array(values) if not isinstance(values, pa.Array) else values
+                        for values in compute(batch.column(text_at))]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").alias("__text")).mapInArrow(run, schema)
+
+
+def sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of ``values[start:end]`` for many ranges at once; an empty range sums to 0."""
+    totals = np.concatenate([[0], np.cumsum(values, dtype=np.float64)])
+    return totals[np.maximum(ends, starts)] - totals[starts]
