@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.llm import language_id, lm_scoring, quality
+from basketlake.llm.chat_format import format_conversations, read_conversations
 from basketlake.llm.exact_dedup import exact_duplicates
 from basketlake.llm.line_dedup import drop_repeated_lines
+from basketlake.llm.near_dedup import near_duplicates
+from basketlake.llm.packing import pack_documents
+from basketlake.llm.piece_matching import decode_pieces, encode_pieces
+from basketlake.llm.vector_search import nearest_vectors, whole_numbers
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -54,5 +62,52 @@ def document_lm_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much closer each document is to well-rated documents than to the whole corpus."""
     good = (_labels(spark, root).filter("doc_id is not null").groupBy("doc_id")
             .agg((F.min("quality") == 1).alias("target")))
-    docs = _documents(spark, root).select("doc_id", "text").join(good, "doc_id", "left")
+    # A merge join at every size: labels grow with the documents.
+    docs = _documents(spark, root).select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")
     return lm_scoring.score_documents(docs, keep=["doc_id"])
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer file in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_bpe() -> str:
+    """The byte-level BPE tokenizer, as its JSON text."""
+    return Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return pack_documents(_documents(spark, root), byte_bpe(), keep_ids=False).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation's turns and learnt texts, read back from the training sequences."""
+    read = read_conversations(format_conversations(conversations, byte_bpe()), byte_bpe())
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learnt = F.array_join("learnt", "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),
+                       F.char_length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"),
+                       F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near duplicates (3-word shingles, 85 % alike)."""
+    return near_duplicates(_documents(spark, root), words=3, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
+    return nearest_vectors(vectors, vectors.filter("vec_id % 100 = 0"), 10)
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and a digest of the text they decode to."""
+    model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
+    encoded = encode_pieces(_documents(spark, root), model, keep=["doc_id"])
+    decoded = decode_pieces(encoded.withColumn("ids", F.col("piece_ids")), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), F.col("ids").alias("piece_ids"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
