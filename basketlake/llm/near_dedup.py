@@ -161,9 +161,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = ["print_a", "print_b", "n_shingles"]
     classes = stored(usable.groupBy(*same).agg(F.min("id").alias("first")), "equal-sets")
 
-    firsts = usable.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    # Merge joins at every size: both sides grow with the documents.
+    firsts = usable.join(classes.select(F.col("first").alias("id")).hint("merge"), "id", "left_semi")
     regions = stored(_regions(firsts, max_documents, max_shingles).distinct(), "regions")
-    links = stored(_links(regions.join(whole, "id").select("region", "id", "text"), words, percent), "near-links")
+    links = stored(_links(regions.hint("merge").join(whole, "id").select("region", "id", "text"), words, percent), "near-links")
     labels = smallest_linked(links, "a", "b").select(F.col("node").alias("first"), "label")
 
     known = classes.join(labels, "first", "left").select(*same, F.coalesce("label", "first").alias("label"))

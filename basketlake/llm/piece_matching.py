@@ -29,12 +29,14 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Bytes that UTF-8 never uses stand for the space mark, the end of a word and a zero byte.
 SPACE_BYTE, END_BYTE, ZERO_BYTE = b"\xff", b"\xfe", b"\xc0"
-REMEMBERED = 500_000
+WORD_END = END_BYTE.decode("utf-8", "surrogateescape")
+REMEMBERED = 400_000
+PAIR_SLOTS = 1 << 21
 GROUP_CHARS = 1_000_000
 
 
 def _plain(text: str) -> bytes:
-    return text.encode("utf-8", "replace").replace(SPACE.encode(), SPACE_BYTE).replace(b"\0", ZERO_BYTE)
+    return text.encode("utf-8", "surrogateescape").replace(SPACE.encode(), SPACE_BYTE).replace(b"\0", ZERO_BYTE)
 
 
 class PieceMatcher:
@@ -56,7 +58,8 @@ class PieceMatcher:
         self.width = int(self.sizes.max())
         self.last = np.array([_plain(self.strings[k]).ljust(self.width, b"\xff") for k in order])
         self.single = {p for p, k in zip(self.pieces.tolist(), order) if len(self.strings[k]) == 1}
-        self.known_pairs, self.allowed = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.pairs: dict[int, bool] = {}
+        self.slots, self.allowed = np.full(PAIR_SLOTS, -1), np.zeros(PAIR_SLOTS, bool)
         self.words: dict[str, bytes] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -73,19 +76,24 @@ class PieceMatcher:
 
     def _adjacent(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether merging leaves the two pieces side by side; a character outside the vocabulary (-1) joins nothing."""
-        pairs = before * len(self.strings) + after
-        asked = np.unique(pairs[(before >= 0) & (after >= 0)])
-        fresh = np.setdiff1d(asked, self.known_pairs, assume_unique=True)
-        if len(fresh):
-            told = [self._merged(self.strings[a] + self.strings[b]) == [self.strings[a], self.strings[b]]
-                    for a, b in zip(*(x.tolist() for x in np.divmod(fresh, len(self.strings))))]
-            at = np.searchsorted(self.known_pairs, fresh)
-            self.known_pairs, self.allowed = np.insert(self.known_pairs, at, fresh), np.insert(self.allowed, at, told)
-        result = np.ones(len(pairs), bool)
-        normal = (before >= 0) & (after >= 0)
-        result[normal] = self.allowed[np.searchsorted(self.known_pairs, pairs[normal])]
-        lone = (before == -2) | (after == -1) | (before == -1)
-        return result | lone
+        result = np.ones(len(after), bool)
+        normal = np.flatnonzero((before >= 0) & (after >= 0))
+        pairs = before[normal] * len(self.strings) + after[normal]
+        at = (pairs * 0x9E3779B1 >> 16) % PAIR_SLOTS
+        result[normal] = self.allowed[at]
+        missed = np.flatnonzero(self.slots[at] != pairs)
+        if len(missed):
+            fresh, back = np.unique(pairs[missed], return_inverse=True)
+            told = np.array([self._stay_apart(pair) for pair in fresh.tolist()])
+            result[normal[missed]] = told[back]
+            self.slots[at[missed]], self.allowed[at[missed]] = pairs[missed], told[back]
+        return result
+
+    def _stay_apart(self, pair: int) -> bool:
+        if pair not in self.pairs:
+            parts = [self.strings[k] for k in divmod(pair, len(self.strings))]
+            self.pairs[pair] = self._merged("".join(parts)) == parts
+        return self.pairs[pair]
 
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, size and id of every piece found in ``text``; -1 for characters that are no piece."""
@@ -110,7 +118,7 @@ class PieceMatcher:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of every word as little-endian 32-bit integers."""
-        text = np.frombuffer(END_BYTE.join(map(_plain, words)) + END_BYTE, np.uint8)
+        text = np.frombuffer(_plain(WORD_END.join(words)) + END_BYTE, np.uint8)
         word_ends = np.flatnonzero(text == END_BYTE[0])
         word_starts = np.concatenate([[0], word_ends[:-1] + 1])
         starts, sizes, ids = self._edges(text)

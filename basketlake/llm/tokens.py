@@ -8,26 +8,46 @@ longer runs of white space around a space are encoded in one go.
 
 from __future__ import annotations
 
+import json
 import re
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
 
 REMEMBERED = 500_000
+# How byte-level BPE vocabularies of this family split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space within or at the end of a run of white space.
 UNSAFE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
-class PieceEncoder(dict):
+def _byte_signs() -> dict[str, int]:
+    """The printable character that stands for each byte in the vocabulary file."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
+def _merge_ranks(tokenizer_json: str) -> dict[bytes, int]:
+    """Every token's bytes and id; ids must follow the order of the merges."""
+    model, signs = json.loads(tokenizer_json)["model"], _byte_signs()
+    ranks = {bytes(map(signs.__getitem__, token)): k for token, k in model["vocab"].items() if not token.startswith("<|")}
+    merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the vocabulary's ids are not in merge order")
+    return ranks
+
+
+class PieceIds(dict):
     """Maps a piece to its ids as little-endian 32-bit integers."""
 
-    def __init__(self, tokenizer: Tokenizer, before: str):
+    def __init__(self, encoding: tiktoken.Encoding, before: str):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.encoding, self.before = encoding, before
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = np.array(self.encoding.encode_ordinary(self.before + piece), "<u4").tobytes()
         if len(piece) < 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -36,21 +56,23 @@ class PieceEncoder(dict):
 
 
 class TextEncoder:
-    """Ids of texts under a tokenizer given as its JSON file's content."""
+    """Ids of texts under a byte-level BPE tokenizer, given as its JSON file's content.
+
+    Strings of special tokens in a text are ordinary text.
+    """
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.first, self.later = PieceEncoder(self.tokenizer, ""), PieceEncoder(self.tokenizer, " ")
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=_merge_ranks(tokenizer_json), special_tokens={})
+        self.first, self.later = PieceIds(self.encoding, ""), PieceIds(self.encoding, " ")
 
     def encode(self, text: str) -> bytes:
         if UNSAFE_SPACE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
         head, *rest = text.split(" ")
         return self.first[head] + b"".join(map(self.later.__getitem__, rest))
 
     def decode(self, ids: list[int]) -> str:
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+        return self.encoding.decode(ids)
 
 
 @lru_cache(maxsize=2)
