@@ -32,7 +32,7 @@ SPACE_BYTE, END_BYTE, ZERO_BYTE = b"\xff", b"\xfe", b"\xc0"
 WORD_END = END_BYTE.decode("utf-8", "surrogateescape")
 REMEMBERED = 400_000
 PAIR_SLOTS = 1 << 21
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 3_000_000
 
 
 def _plain(text: str) -> bytes:
@@ -107,14 +107,15 @@ class PieceMatcher:
         starts = order[np.repeat(low, counts) + inner]
         sizes, ids = np.repeat(self.sizes, counts), np.repeat(self.ids, counts)
 
-        heads = np.flatnonzero(((text & 0xC0) != 0x80) & (text != END_BYTE[0]))
         breaks = np.flatnonzero((text & 0xC0) != 0x80)
-        lengths = np.append(breaks[1:], len(text))[np.searchsorted(breaks, heads)] - heads
-        covered = np.zeros(len(text), bool)
-        covered[starts[sizes == lengths[np.searchsorted(heads, starts)]]] = True
-        bare = ~covered[heads]
-        return (np.concatenate([starts, heads[bare]]), np.concatenate([sizes, lengths[bare]]),
-                np.concatenate([ids, np.full(bare.sum(), -1)]))
+        length = np.zeros(len(text), np.int64)
+        length[breaks] = np.diff(breaks, append=len(text))
+        length[text == END_BYTE[0]] = 0
+        bare = length > 0
+        bare[starts[sizes == length[starts]]] = False
+        bare = np.flatnonzero(bare)
+        return (np.concatenate([starts, bare]), np.concatenate([sizes, length[bare]]),
+                np.concatenate([ids, np.full(len(bare), -1)]))
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of every word as little-endian 32-bit integers."""
@@ -123,8 +124,9 @@ class PieceMatcher:
         word_starts = np.concatenate([[0], word_ends[:-1] + 1])
         starts, sizes, ids = self._edges(text)
         ends = starts + sizes
-        first = word_starts[np.searchsorted(word_ends, starts)]
-        order = np.argsort(ends - first, kind="stable")
+        first = np.repeat(word_starts, word_ends + 1 - word_starts)[starts]
+        reach = ends - first
+        order = np.argsort(reach.astype(np.uint16) if reach.max(initial=0) < 1 << 16 else reach, kind="stable")
         starts, ends, ids, first = starts[order], ends[order], ids[order], first[order]
 
         # Piece that ends at each place, and where it starts; -2 marks a word's start.
