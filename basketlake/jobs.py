@@ -365,10 +365,12 @@ def refresh_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- generators
-# Generated tables are sized like the landed data they imitate (the number
-# of current rows of the matching silver table), with a fixed seed.
+# Default sizes of the generated catalogue and orders, with a fixed seed; web
+# events are as many as the landed ones.
 
 GENERATOR_SEED = 42
+GENERATED_PRODUCTS = 500
+GENERATED_ORDERS = 100_000
 
 
 def _out(spark: SparkSession, name: str) -> str:
@@ -378,7 +380,7 @@ def _out(spark: SparkSession, name: str) -> str:
 def generate_products(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
     specs = G.load_specs(L.category_specs)
-    products = G.generate_products(spark, specs, L.products.count(), GENERATOR_SEED)
+    products = G.generate_products(spark, specs, GENERATED_PRODUCTS, GENERATOR_SEED)
     path = _out(spark, "products")
     write_csv(products, path)
     return read_csv(spark, path, G.PRODUCTS_SCHEMA)
@@ -398,7 +400,7 @@ def _csv_parents(spark: SparkSession, L: ShopLayers):
 def generate_orders(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
     customers, products = _csv_parents(spark, L)
-    orders = G.generate_orders(spark, customers, products, L.orders.count(), GENERATOR_SEED)
+    orders = G.generate_orders(spark, customers, products, GENERATED_ORDERS, GENERATOR_SEED)
     path = _out(spark, "orders")
     write_csv(orders, path)
     return read_csv(spark, path, G.ORDERS_SCHEMA)
@@ -417,9 +419,7 @@ def generate_shop_dataset(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
     specs = G.load_specs(L.category_specs)
     return G.generate_shop_dataset(
-        spark, specs, _out(spark, "shop"), GENERATOR_SEED, dt.date(2025, 12, 31),
-        products=L.products.count(), customers=L.customers.count(), orders=L.orders.count(),
-        campaigns=L.campaigns.count(), events=L.events.count())
+        spark, specs, _out(spark, "shop"), GENERATOR_SEED, dt.date(2025, 12, 31))
 
 
 # --------------------------------------------------------------------------- estimates and samples

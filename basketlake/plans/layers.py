@@ -8,7 +8,8 @@ Spark reuses the shared shuffles).  Nothing here triggers an action.
 ``ShopLayers.shared(spark, root)`` returns one instance per session and
 landing root whose silver tables are persisted (memory, spilling to disk)
 the first time a job computes them, so a session that runs many jobs over
-the same landing zone cleanses and versions the raw loads once.
+the same landing zone cleanses and versions the raw loads once.  They are
+built anew as soon as the landed files change.
 """
 
 from __future__ import annotations
@@ -21,12 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.plans import silver as S
 from basketlake.session import ensure_utc
-from basketlake.sources.landed import read_landed
+from basketlake.sources.landed import LANDED_COLUMNS, read_landed, table_path
 
 
 _SHARED: dict[tuple[int, str, str], "ShopLayers"] = {}
 
 
+def _landed_files(spark: SparkSession, root: str) -> frozenset[tuple[str, int, int]]:
+    """Path, size and modification time of every landed file."""
+    found = []
+    for name in LANDED_COLUMNS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                file = files.next()
+                found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return frozenset(found)
+
+
 class ShopLayers:
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | str = S.DEFAULT_AS_OF,
                  persist: bool = False):
@@ -35,18 +50,31 @@ class ShopLayers:
         self.root = root
         self.as_of = as_of
         self._persist = persist
+        self._kept: list[DataFrame] = []
+        self.files: frozenset = frozenset()
+
+    def release(self) -> None:
+        """Drop the persisted tables."""
+        for df in reversed(self._kept):
+            df.unpersist()
+        self._kept.clear()
 
     @classmethod
     def shared(cls, spark: SparkSession, root: str, as_of: dt.date | str = S.DEFAULT_AS_OF) -> "ShopLayers":
-        key = (id(spark), root, str(as_of))
+        key, files = (id(spark), root, str(as_of)), _landed_files(spark, root)
         layers = _SHARED.get(key)
-        if layers is None or layers.spark is not spark:
+        if layers is None or layers.spark is not spark or layers.files != files:
+            if layers is not None and layers.spark is spark:
+                layers.release()
             layers = cls(spark, root, as_of, persist=True)
+            layers.files = files
             _SHARED[key] = layers
         return layers
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+        if self._persist:
+            self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
 
     def raw(self, name: str) -> DataFrame:
         return read_landed(self.spark, self.root, name)
