@@ -30,9 +30,11 @@ WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Bytes that UTF-8 never uses stand for the space mark, the end of a word and a zero byte.
 SPACE_BYTE, END_BYTE, ZERO_BYTE = b"\xff", b"\xfe", b"\xc0"
 WORD_END = END_BYTE.decode("utf-8", "surrogateescape")
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 PAIR_SLOTS = 1 << 21
-GROUP_CHARS = 3_000_000
+GROUP_CHARS = 2_000_000
+# Words matched at once: every character of theirs has several edges.
+MATCHED_WORDS = 50_000
 
 
 def _plain(text: str) -> bytes:
@@ -167,7 +169,9 @@ class PieceMatcher:
         if len(self.words) + len(fresh) > REMEMBERED:
             self.words.clear()
             fresh = sorted({word for words in split for word in words})
-        self.words.update(zip(fresh, self.encode_words(fresh) if fresh else []))
+        for k in range(0, len(fresh), MATCHED_WORDS):
+            part = fresh[k:k + MATCHED_WORDS]
+            self.words.update(zip(part, self.encode_words(part)))
         for words in split:
             yield b"".join(map(self.words.__getitem__, words))
 
