@@ -175,17 +175,25 @@ class PieceMatcher:
         for words in split:
             yield b"".join(map(self.words.__getitem__, words))
 
+
+class PieceTexts:
+    """What every id spells."""
+
+    def __init__(self, model: bytes):
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.texts = [bytes([int(t[1:-1], 16)]) if pieces.is_byte(k) else t.encode()
+                      for k, t in ((k, pieces.id_to_piece(k)) for k in range(pieces.get_piece_size()))]
+
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that encoding puts first."""
-        text = b"".join(map(self._texts.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
+        text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
         return text[1:] if text.startswith(" ") else text
 
-    @property
-    def _texts(self) -> list[bytes]:
-        if not hasattr(self, "_decoded"):
-            values = {k: bytes([v]) for v, k in self.bytes.items()}
-            self._decoded = [values.get(k, s.encode()) for k, s in enumerate(self.strings)]
-        return self._decoded
+
+@lru_cache(maxsize=2)
+def piece_texts(model: bytes) -> PieceTexts:
+    """The worker's table of pieces, kept between tasks."""
+    return PieceTexts(model)
 
 
 @lru_cache(maxsize=2)
@@ -225,8 +233,8 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matcher = piece_matcher(shared.value)
-            texts = [matcher.decode(ids.values.to_pylist()) for ids in batch.column(len(others))]
+            pieces = piece_texts(shared.value)
+            texts = [pieces.decode(ids.values.to_pylist()) for ids in batch.column(len(others))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.select(*[F.col(f"`{f.name}`") for f in others], "piece_ids").mapInArrow(run, schema)
