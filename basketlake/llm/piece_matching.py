@@ -60,14 +60,41 @@ class PieceMatcher:
         self.width = int(self.sizes.max())
         self.last = np.array([_plain(self.strings[k]).ljust(self.width, b"\xff") for k in order])
         self.single = {p for p, k in zip(self.pieces.tolist(), order) if len(self.strings[k]) == 1}
-        self.pairs: dict[int, bool] = {}
         self.slots, self.allowed = np.full(PAIR_SLOTS, -1), np.zeros(PAIR_SLOTS, bool)
         self.words: dict[str, bytes] = {}
-
-    def _merged(self, text: str) -> list[str]:
-        """The pieces that merging the best pair again and again leaves of a short text."""
+        self._learn_merges(normal)
+
+    def _learn_merges(self, normal: list[int]) -> None:
+        """Note which merge makes every piece, and which pieces meet in it."""
+        number = {self.strings[k]: k for k in normal}
+        for character in {c for piece in self.scores for c in piece}:
+            number.setdefault(character, len(self.strings) + len(number))
+        count = max(number.values()) + 1
+        # Place of a piece's merge in the order of merges (-1: a character), and the parts it joins.
+        self.made, self.heads, self.tails = np.full(count, -1), np.zeros(count, np.int64), np.zeros(count, np.int64)
+        joins = {}
+        for turn, piece in enumerate(sorted(self.scores, key=lambda p: -self.scores[p])):
+            for cut in range(1, len(piece)):
+                if piece[:cut] in number and piece[cut:] in number:
+                    joins[number[piece[:cut]] * count + number[piece[cut:]]] = turn
+            if len(piece) > 1:
+                k, parts = number[piece], self._merged(piece, 2)
+                if len(parts) > 2:
+                    raise ValueError(f"no merges lead to the piece {piece!r}")
+                self.made[k], self.heads[k], self.tails[k] = turn, number[parts[0]], number[parts[1]]
+        # Pieces with a part that merges later than they do: merging does not go by turns there.
+        self.uneven = np.zeros(count, bool)
+        for piece in sorted(number, key=len):
+            k = number[piece]
+            parts = [self.heads[k], self.tails[k]]
+            self.uneven[k] = self.made[k] >= 0 and (self.uneven[parts].any() or self.made[parts].max() >= self.made[k])
+        self.count, self.joins = count, np.array(sorted(joins))
+        self.turns = np.array([joins[k] for k in self.joins.tolist()])
+
+    def _merged(self, text: str, until: int = 1) -> list[str]:
+        """The pieces, at least ``until``, that merging the best pair again and again leaves of a short text."""
         parts = list(text)
-        while len(parts) > 1:
+        while len(parts) > until:
             scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
             best = max(scores)
             if best == -np.inf:
@@ -85,17 +112,36 @@ class PieceMatcher:
         result[normal] = self.allowed[at]
         missed = np.flatnonzero(self.slots[at] != pairs)
         if len(missed):
-            fresh, back = np.unique(pairs[missed], return_inverse=True)
-            told = np.array([self._stay_apart(pair) for pair in fresh.tolist()])
-            result[normal[missed]] = told[back]
-            self.slots[at[missed]], self.allowed[at[missed]] = pairs[missed], told[back]
+            told = self._stay_apart(before[normal[missed]], after[normal[missed]])
+            result[normal[missed]] = told
+            # Of pairs that share a slot, both arrays keep the last.
+            self.slots[at[missed]], self.allowed[at[missed]] = pairs[missed], told
         return result
 
-    def _stay_apart(self, pair: int) -> bool:
-        if pair not in self.pairs:
-            parts = [self.strings[k] for k in divmod(pair, len(self.strings))]
-            self.pairs[pair] = self._merged("".join(parts)) == parts
-        return self.pairs[pair]
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether no merge crosses from the left pieces to the right ones.
+
+        The merges that made the two are undone from the last one on.  The parts
+        that then touch would have merged first if their merge comes earlier, or
+        is the same one further left.
+        """
+        apart, uneven = np.ones(len(left), bool), self.uneven[left] | self.uneven[right]
+        for k in np.flatnonzero(uneven).tolist():
+            parts = [self.strings[left[k]], self.strings[right[k]]]
+            apart[k] = self._merged("".join(parts)) == parts
+        open_ = np.flatnonzero(~uneven)
+        left, right, limit = left[open_], right[open_], np.full(len(open_), len(self.made))
+        while len(open_):
+            pairs = left * self.count + right
+            at = np.minimum(np.searchsorted(self.joins, pairs), len(self.joins) - 1)
+            crossed = (self.joins[at] == pairs) & (self.turns[at] < limit)
+            apart[open_[crossed]] = False
+            more = ~crossed & ((self.made[left] >= 0) | (self.made[right] >= 0))
+            open_, left, right = open_[more], left[more], right[more]
+            last_right = self.made[right] >= self.made[left]
+            limit = np.where(last_right, self.made[right] + 1, self.made[left])
+            left, right = np.where(last_right, left, self.tails[left]), np.where(last_right, self.heads[right], right)
+        return apart
 
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, size and id of every piece found in ``text``; -1 for characters that are no piece."""
