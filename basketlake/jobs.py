@@ -9,6 +9,8 @@ return what was written.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -24,11 +26,12 @@ from basketlake.plans import incremental as INC
 from basketlake.plans import medallion as MED
 from basketlake.plans import models as ML
 from basketlake.plans import quality as Q
+from basketlake.plans import silver as S
 from basketlake.plans.layers import ShopLayers
 from basketlake.sources.landed import LANDED_COLUMNS, LOADED_TABLES
 from basketlake.sources.csv_tables import read_csv, write_csv
 from basketlake.sources.order_feed import bind_feed_lines
-from basketlake.sources.tables import publish, publish_and_read, warehouse
+from basketlake.sources.tables import current_version, publish, publish_and_read, read_table, warehouse
 
 
 def _layers(spark: SparkSession, root: str) -> ShopLayers:
@@ -110,7 +113,7 @@ def enrich_website_events(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_month_category(spark: SparkSession, root: str) -> DataFrame:
     """The flagship gold table, published partitioned by month."""
-    gold = GS.revenue_by_month_category(_layers(spark, root).enriched_orders)
+    gold = _built_gold(spark, _layers(spark, root))
     return _published(spark, gold, "revenue_by_month_category", "month", "category")
 
 
@@ -118,6 +121,13 @@ def revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
     return GS.revenue_by_day(_layers(spark, root).orders)
 
 
+def revenue_restatement_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How far late and corrected orders have changed each month since it closed."""
+    L = _layers(spark, root)
+    versions = S.order_versions_by_load(L.raw("retail_orders"), L.customers, L.products)
+    return _published(spark, GS.revenue_restatement_by_month(versions), "revenue_restatement_by_month")
+
+
 def revenue_by_country_month(spark: SparkSession, root: str) -> DataFrame:
     return GS.revenue_by_country_month(_layers(spark, root).enriched_orders)
 
@@ -356,11 +366,23 @@ def upsert_orders_from_feed(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, merged, "orders")
 
 
+def _built_gold(spark: SparkSession, L: ShopLayers) -> DataFrame:
+    """Monthly revenue as published for the landed files; built only if it is not there yet."""
+    folder = f"{warehouse(spark)}/built/{L.fingerprint}"
+    if current_version(spark, folder, "revenue_by_month_category") is None:
+        publish(GS.revenue_by_month_category(L.enriched_orders), folder, "revenue_by_month_category")
+    return read_table(spark, folder, "revenue_by_month_category")
+
+
 def refresh_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the monthly revenue table for the months the feed touched."""
+    """Refresh the monthly revenue table for the months the feed touched.
+
+    The merged orders and the changed ids are written once and read back, so
+    the merge runs once however often the refresh looks at them.
+    """
     L, merged, _, changed = _merge_feed(spark, root)
-    before = GS.revenue_by_month_category(L.enriched_orders)
-    after = INC.refresh_monthly_revenue(before, L.orders, merged, changed, L.products)
+    merged, changed = _published(spark, merged, "orders"), _published(spark, changed, "changed_orders")
+    after = INC.refresh_monthly_revenue(_built_gold(spark, L), L.orders, merged, changed, L.products)
     return _published(spark, after, "revenue_by_month_category", "month", "category")
 
 
@@ -370,7 +392,10 @@ def refresh_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 GENERATOR_SEED = 42
 GENERATED_PRODUCTS = 500
+GENERATED_CUSTOMERS = 100_000
 GENERATED_ORDERS = 100_000
+GENERATED_CAMPAIGNS = 1000
+GENERATED_AS_OF = dt.date(2025, 12, 31)
 
 
 def _out(spark: SparkSession, name: str) -> str:
@@ -397,6 +422,27 @@ def _csv_parents(spark: SparkSession, L: ShopLayers):
     return read_csv(spark, cust_path, G.CUSTOMERS_SCHEMA), read_csv(spark, prod_path, G.PRODUCTS_SCHEMA)
 
 
+def generate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose names are drawn from those of the shop's customers."""
+    people = _layers(spark, root).customers
+    first, last = [people.select(c).filter(F.col(c).isNotNull()).distinct() for c in ("first_name", "last_name")]
+    customers = G.generate_customers(spark, GENERATED_CUSTOMERS, GENERATOR_SEED, GENERATED_AS_OF,
+                                     first_names=first, last_names=last)
+    path = _out(spark, "customers")
+    write_csv(customers, path)
+    return read_csv(spark, path, G.CUSTOMERS_SCHEMA)
+
+
+def generate_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns that cost what campaigns of their channel have cost so far."""
+    usual = (_layers(spark, root).campaigns.filter("channel is not null").groupBy("channel")
+             .agg(F.min("cost").alias("low"), F.max("cost").alias("high")))
+    costs = {r["channel"]: (r["low"], r["high"]) for r in usual.collect()}    # a row per known channel
+    path = _out(spark, "campaigns")
+    write_csv(G.generate_campaigns(spark, GENERATED_CAMPAIGNS, GENERATOR_SEED, costs), path)
+    return read_csv(spark, path, G.CAMPAIGNS_SCHEMA)
+
+
 def generate_orders(spark: SparkSession, root: str) -> DataFrame:
     L = _layers(spark, root)
     customers, products = _csv_parents(spark, L)
@@ -415,11 +461,10 @@ def generate_website_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_shop_dataset(spark: SparkSession, root: str) -> DataFrame:
-    import datetime as dt
     L = _layers(spark, root)
     specs = G.load_specs(L.category_specs)
     return G.generate_shop_dataset(
-        spark, specs, _out(spark, "shop"), GENERATOR_SEED, dt.date(2025, 12, 31))
+        spark, specs, _out(spark, "shop"), GENERATOR_SEED, GENERATED_AS_OF)
 
 
 # --------------------------------------------------------------------------- estimates and samples
@@ -452,6 +497,11 @@ def sql_analytics(spark: SparkSession, root: str) -> DataFrame:
     return MED.sql_analytics(spark, _layers(spark, root))
 
 
+def sql_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Register every silver and gold table as a view and describe their columns."""
+    return MED.data_dictionary(spark, _layers(spark, root))
+
+
 # --------------------------------------------------------------------------- models
 
 def repurchase_propensity(spark: SparkSession, root: str) -> DataFrame:

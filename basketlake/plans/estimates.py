@@ -4,11 +4,8 @@
   a fixed-size sketch per day, merged across tasks.
 * Order value quantiles with Greenwald-Khanna summaries
   (``percentile_approx``): bounded memory per category, stated rank error.
-* Heavily viewed pages in two passes: each task keeps a Misra-Gries
-  summary of at most 1/share counters over its rows; a page with the
-  reporting share overall has it in at least one task and survives there.
-  The candidates (at most tasks x 1/share pages, so their broadcast has a
-  proven bound) are then counted exactly in a second pass.
+* Heavily viewed pages with a frequent-items sketch (``approx_top_k``) of
+  fixed size.
 * Bernoulli samples from hash draws on the customer id: each customer is in
   or out by its own draw, so the sample does not depend on partitioning.
 """
@@ -17,12 +14,10 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.draws import draw
-from basketlake.operators.ranking import attach_single_row
 from basketlake.operators.sampling import bernoulli
 from basketlake.plans.gold_web import identified
 from basketlake.plans.silver import with_silver
@@ -41,41 +36,19 @@ def approx_order_value_quantiles(enriched: DataFrame, accuracy: int = 10_000) ->
                     F.col("__q")[1].cast("double").alias("p90"), F.col("__q")[2].cast("double").alias("p99")))
 
 
-def _local_heavy(share: float):
-    """Per-task Misra-Gries summary over Arrow batches of pages.
+def approx_top_pages(events: DataFrame, report_share: float = 0.001, floor_share: float = 0.0005,
+                     counters: int = 40_000) -> DataFrame:
+    """Pages with at least ``report_share`` of all views, with estimated view counts.
 
-    At most ``k = ceil(1 / share)`` counters are kept; after each batch the
-    (k+1)-th largest counter is subtracted from all, so every page with
-    more than ``share`` of the task's rows survives as a candidate.
+    One pass with a frequent-items sketch of ``counters`` counters, merged
+    across tasks; its error is below 1/10,000 of all views.  No page below
+    ``floor_share`` is reported: the cut lies halfway between the two shares.
     """
-    k = math.ceil(1 / share)
-
-    def run(batches):
-        counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            vc = pdf["page"].dropna().value_counts()
-            counters = counters.add(vc, fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"page": pd.Series(list(counters.index), dtype="object")})
-    return run
-
-
-def approx_top_pages(events: DataFrame, report_share: float = 0.001, floor_share: float = 0.0005) -> DataFrame:
-    """Pages with at least ``report_share`` of all views, with their view counts.
-
-    No page below ``floor_share`` is reported; counts of reported pages are
-    exact, which is within any stated error.
-    """
-    pages = events.select("page")
-    candidates = pages.mapInPandas(_local_heavy(floor_share), "page string").distinct()
-    total = events.agg(F.count(F.lit(1)).alias("__n"))
-    counted = (pages.join(F.broadcast(candidates), "page", "left_semi")
-               .groupBy("page").agg(F.count(F.lit(1)).alias("__views")))
-    threshold = (report_share + floor_share) / 2
-    return (attach_single_row(counted, total)
-            .filter(F.col("__views") >= F.col("__n") * threshold)
+    most = math.ceil(1 / floor_share)
+    sketch = F.expr(f"approx_top_k(page, {most}, {counters}) FILTER (WHERE page IS NOT NULL)")
+    found = events.agg(F.count(F.lit(1)).alias("__n"), sketch.alias("__top"))
+    return (found.select("__n", F.inline("__top").alias("page", "__views"))
+            .filter(F.col("__views") >= F.col("__n") * ((report_share + floor_share) / 2))
             .select("page", F.col("__views").cast("double").alias("views_estimate")))
 
 

@@ -53,6 +53,9 @@ LAST_NAMES = ["Jansen", "Peeters", "Muller", "Martin", "de Vries", "Maes", "Schm
               "Jacobs", "Schneider", "Dubois", "Visser", "Claes", "Fischer", "Durand", "Smit", "Goossens",
               "Weber", "Leroy"]
 
+# Domains reserved for examples.
+MAIL_DOMAINS = ["example.com", "example.org", "example.net"]
+
 # Default pages of generated website events.
 DEFAULT_PAGES = ["view", "click", "signup", "purchase", "error"]
 
@@ -74,14 +77,12 @@ class CategorySpec:
     max_price: object
 
 
-def load_specs(specs: DataFrame, limit: int = 10_000) -> list[CategorySpec]:
+def load_specs(specs: DataFrame) -> list[CategorySpec]:
     """Bring the catalogue spec (one row per category) to the driver and check it.
 
-    The spec is a parameter table; its size is checked before collecting.
+    The spec is a parameter table that people keep by hand, not data.
     """
-    rows = specs.select("category", "brands", "product_names", "min_price", "max_price").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"catalogue spec has more than {limit} categories")
+    rows = specs.select("category", "brands", "product_names", "min_price", "max_price").collect()
     if not rows:
         raise ValueError("catalogue spec is empty")
     out = []
@@ -124,10 +125,13 @@ def generate_products(spark: SparkSession, specs: list[CategorySpec], n: int, se
 
 def generate_customers(spark: SparkSession, n: int, seed: int, as_of: dt.date,
                        countries: list[str] = SHOP_COUNTRIES, tiers: list[str] = LOYALTY_TIERS,
-                       opt_in_rate: float = 0.65, years_back: int = 5) -> DataFrame:
+                       opt_in_rate: float = 0.65, years_back: int = 5,
+                       first_names: list[str] | DataFrame = FIRST_NAMES,
+                       last_names: list[str] | DataFrame = LAST_NAMES) -> DataFrame:
     """N customers; identity, country, registration, consent and tier drawn independently.
 
     Registration is uniform over the ``years_back`` years up to ``as_of``.
+    Names come from lists, or from one-column tables when there are many.
     """
     _check_count(n, "number of customers")
     if not countries or not tiers:
@@ -137,19 +141,29 @@ def generate_customers(spark: SparkSession, n: int, seed: int, as_of: dt.date,
     r = F.col("row_no")
     as_of_c = F.lit(str(as_of)).cast("date")
     start = F.add_months(as_of_c, -12 * years_back)
-    first = pick(draw(seed, "customers", "first_name", r), FIRST_NAMES)
-    last = pick(draw(seed, "customers", "last_name", r), LAST_NAMES)
     offset = uniform_int(draw(seed, "customers", "registration_date", r), 0, F.datediff(as_of_c, start))
-    return spark.range(1, n + 1).withColumnRenamed("id", "row_no").select(
-        sequence_key("C", r).alias("customer_id"), first.alias("first_name"), last.alias("last_name"),
-        F.lower(F.concat(F.regexp_replace(first, " ", ""), F.lit("."), F.regexp_replace(last, " ", ""),
-                         r.cast("string"), F.lit("@example.com"))).alias("email"),
+    rows = spark.range(1, n + 1).withColumnRenamed("id", "row_no")
+    for column, names in [("first_name", first_names), ("last_name", last_names)]:
+        rows = _with_name(rows, column, names, draw(seed, "customers", column, r))
+    address = draw(seed, "customers", "email", r)
+    return rows.select(
+        sequence_key("C", r).alias("customer_id"), "first_name", "last_name",
+        F.concat(F.lit("c"), F.lower(F.hex(address)), F.lit("@"), pick(address, MAIL_DOMAINS)).alias("email"),
         pick(draw(seed, "customers", "country", r), countries).alias("country"),
         F.date_add(start, offset.cast("int")).alias("registration_date"),
         flag(draw(seed, "customers", "marketing_opt_in", r), opt_in_rate).alias("marketing_opt_in"),
         pick(draw(seed, "customers", "loyalty_tier", r), tiers).alias("loyalty_tier"))
 
 
+def _with_name(rows: DataFrame, column: str, names: list[str] | DataFrame, h: F.Column) -> DataFrame:
+    if isinstance(names, DataFrame):
+        _require_rows(names, column)
+        return pick_parents(rows.withColumn("__h", h), "__h", names.toDF(column), column, []).drop("__h")
+    if not names:
+        raise ValueError(f"no {column} to draw from")
+    return rows.withColumn(column, pick(h, names))
+
+
 def generate_orders(spark: SparkSession, customers: DataFrame, products: DataFrame, n: int, seed: int) -> DataFrame:
     """N single-line orders over existing customers and products.
 
@@ -211,12 +225,12 @@ def generate_campaigns(spark: SparkSession, n: int, seed: int,
     if not channel_costs:
         raise ValueError("channel list must not be empty")
     for ch, (lo, hi) in channel_costs.items():
-        if lo > hi:
-            raise ValueError(f"channel {ch!r} has a reversed cost range")
+        if lo < 0 or lo > hi:
+            raise ValueError(f"channel {ch!r} has a negative or reversed cost range")
     channels = sorted(channel_costs)
     r = F.col("row_no")
-    lo = F.create_map(*[x for c in channels for x in (F.lit(c), F.lit(channel_costs[c][0] * 100))])
-    hi = F.create_map(*[x for c in channels for x in (F.lit(c), F.lit(channel_costs[c][1] * 100))])
+    lo = F.create_map(*[x for c in channels for x in (F.lit(c), F.lit(int(channel_costs[c][0] * 100)))])
+    hi = F.create_map(*[x for c in channels for x in (F.lit(c), F.lit(int(channel_costs[c][1] * 100)))])
     with_ch = spark.range(1, n + 1).withColumnRenamed("id", "row_no").withColumn(
         "channel", pick(draw(seed, "campaigns", "channel", r), channels))
     ch = F.col("channel")

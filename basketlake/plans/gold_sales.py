@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.money import AMOUNT, amount_sum, cents_ratio, ratio, zero_amount
 from basketlake.operators.ranking import attach_single_row, count_below, top_ranked
+from basketlake.operators.rules import FAILED
 from basketlake.plans.silver import DEFAULT_AS_OF, with_silver
 
 
@@ -195,16 +196,12 @@ FROM enrich_orders GROUP BY CUBE (country, category)
 """)
 
 
-def spec_categories(specs: DataFrame, limit: int = 1000) -> list[str]:
+def spec_categories(specs: DataFrame) -> list[str]:
     """Category names of the spec table, in table order.
 
-    The spec table is a catalogue parameter (one row per category); its size
-    is checked before the names are brought to the driver.
+    The spec table is a parameter kept by hand, one row per category.
     """
-    rows = specs.select("category").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} categories in the spec table")
-    return [r["category"] for r in rows]
+    return [r["category"] for r in specs.select("category").collect()]
 
 
 def revenue_pivot_country_category(enriched: DataFrame, categories: list[str]) -> DataFrame:
@@ -322,6 +319,31 @@ FROM y a LEFT JOIN y b ON b.year = a.year - 1 AND b.category IS NOT DISTINCT FRO
 """)
 
 
+# --------------------------------------------------------------------------- restated months
+
+FIRST_LOAD_DAY = "2024-01-01"
+
+
+def revenue_restatement_by_month(versions: DataFrame) -> DataFrame:
+    """Each month's revenue when it closed, now, and the difference.
+
+    ``versions`` holds the latest version of every order within each load, with
+    its failed rules.  A version is current from its load until the order's next
+    one, so it counts as reported in its month if the month's closing load (the
+    load that runs on the first day of the next month) lies in between.
+    """
+    following = F.lead("batch_id").over(Window.partitionBy("order_id").orderBy("batch_id"))
+    closing = F.greatest(F.datediff(F.add_months("month", 1), F.lit(FIRST_LOAD_DAY).cast("date")), F.lit(1))
+    dated = (versions.withColumn("__next", following).filter(F.size(FAILED) == 0).withColumn("month", month_of())
+             .withColumn("__then", (F.col("batch_id") <= closing) & F.coalesce(F.col("__next") > closing, F.lit(True)))
+             .withColumn("__now", F.col("__next").isNull()).filter("__then or __now"))
+    figures = dated.groupBy("month").agg(*[
+        f for name, counts in [("reported", F.col("__then")), ("current", F.col("__now"))]
+        for f in (F.count_if(counts).alias(f"{name}_orders"),
+                  F.coalesce(amount_sum(F.when(counts, F.col("revenue"))), zero_amount()).alias(f"{name}_revenue"))])
+    return figures.withColumn("restated", (F.col("current_revenue") - F.col("reported_revenue")).cast(AMOUNT))
+
+
 # --------------------------------------------------------------------------- RFM
 
 def customer_rfm_scores(orders: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:

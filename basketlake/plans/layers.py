@@ -15,6 +15,7 @@ built anew as soon as the landed files change.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -53,6 +54,11 @@ class ShopLayers:
         self._kept: list[DataFrame] = []
         self.files: frozenset = frozenset()
 
+    @property
+    def fingerprint(self) -> str:
+        """A name for the state of the landed files that these layers were built from."""
+        return hashlib.sha256(repr((self.root, str(self.as_of), sorted(self.files))).encode()).hexdigest()[:16]
+
     def release(self) -> None:
         """Drop the persisted tables."""
         for df in reversed(self._kept):

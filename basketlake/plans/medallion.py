@@ -12,6 +12,8 @@ stable names, so analysts query them with plain SQL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ from basketlake.sources.tables import publish
 
 def _write_counted(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> int:
     obs = Observation(f"rows_{name}")
+    if partition_by:
+        # Each partition folder gets few files, and a heavy one still spreads over tasks.
+        df = df.repartitionByRange(*partition_by, next(c for c in df.columns if c not in partition_by))
     publish(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name, partition_by or [])
     return int(obs.get["rows"])
 
@@ -103,19 +108,46 @@ MEDALLION_FULL_REFRESH_SQL = "\nUNION ALL\n".join(
 
 # --------------------------------------------------------------------------- SQL analytics
 
+def analyst_tables(L: ShopLayers) -> dict[str, DataFrame]:
+    """The silver and gold tables that analysts query, by name."""
+    roi = GC.marketing_roi_by_campaign(L.campaigns, L.order_campaigns, L.orders)
+    return {
+        "silver_customers": L.customers, "silver_products": L.products, "silver_campaigns": L.campaigns,
+        "silver_orders": L.orders, "silver_order_campaigns": L.order_campaigns, "silver_website_events": L.events,
+        "enrich_orders": L.enriched_orders,
+        "enrich_website_events": GW.enrich_website_events(split_valid(L.checked_events)[0], L.products),
+        "revenue_by_month_category": GS.revenue_by_month_category(L.enriched_orders),
+        "revenue_by_day": GS.revenue_by_day(L.orders),
+        "revenue_by_country_month": GS.revenue_by_country_month(L.enriched_orders),
+        "marketing_roi_by_campaign": roi, "marketing_roi_by_channel": GC.marketing_roi_by_channel(roi),
+        "customer_lifetime_value": GS.customer_lifetime_value(L.customers, L.orders),
+        "conversion_rate_daily": GW.conversion_rate_daily(L.events),
+        "conversion_rate_monthly_orders": GW.conversion_rate_monthly_orders(L.events, L.orders),
+        "average_order_value_by_month": GS.average_order_value_by_month(L.orders),
+        "repeat_purchase_rate_by_month": GS.repeat_purchase_rate_by_month(L.orders),
+        "customer_summary": GC.customer_summary(L.customers, L.orders, L.events),
+        "kpi_monthly_dashboard": GC.kpi_monthly_dashboard(L.customers, L.orders, L.events),
+    }
+
+
 def register_views(layers: ShopLayers) -> list[str]:
     """Register silver and gold tables as temporary views; return their names."""
-    views = {
-        "silver_customers": layers.customers, "silver_products": layers.products,
-        "silver_campaigns": layers.campaigns, "silver_orders": layers.orders,
-        "silver_website_events": layers.events, "silver_order_campaigns": layers.order_campaigns,
-        "enrich_orders": layers.enriched_orders,
-        "revenue_by_month_category": GS.revenue_by_month_category(layers.enriched_orders),
-        "customer_summary": GC.customer_summary(layers.customers, layers.orders, layers.events),
-    }
-    for name, df in views.items():
+    tables = analyst_tables(layers)
+    for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return sorted(views)
+    return sorted(tables)
+
+
+def data_dictionary(spark: SparkSession, layers: ShopLayers) -> DataFrame:
+    """Type, rows and filled rows of every column that analysts can query."""
+    parts = []
+    for name in register_views(layers):
+        table = spark.table(name)
+        counts = table.agg(F.count(F.lit(1)).alias("rows"), F.array(*[F.count(f"`{c}`") for c in table.columns]).alias("filled"))
+        columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type")) for c, t in table.dtypes])
+        parts.append(counts.select(F.lit(name).alias("table_name"), "rows", F.inline(F.arrays_zip(columns.alias("c"), F.col("filled"))).alias("c", "filled"))
+                     .select("table_name", "c.column_name", "c.data_type", "rows", "filled"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # An analyst's question: yearly revenue and buyers per country and category.

@@ -117,18 +117,20 @@ def cleanse_products(raw: DataFrame) -> DataFrame:
 def current_products(raw: DataFrame, specs: DataFrame) -> DataFrame:
     """Current version per product id, category spelled as in the specs.
 
+    A category that the specs lack keeps its own text and fails the rules.
+
     The spec table has one row per category; it is joined by the lower-case
     name and Spark broadcasts it when its runtime size allows.
     """
     current = latest_version(_keyed(cleanse_products(raw), "product_id"), "product_id")
     spec_names = specs.select(F.lower(F.col("category")).alias("__cat"), F.col("category").alias("__spec"))
     joined = (current.join(spec_names, F.lower(current["category"]) == spec_names["__cat"], "left")
-              .withColumn("category", F.col("__spec")).drop("__cat", "__spec"))
+              .withColumn("category", F.coalesce("__spec", "category")))
     price = F.col("unit_price")
     return joined.withColumn(FAILED, failed_rules({
-        "unknown_category": F.col("category").isNull(),
+        "unknown_category": F.col("__spec").isNull(),
         "bad_price": F.coalesce(price <= 0, F.lit(True)),
-    }))
+    })).drop("__cat", "__spec")
 
 
 def silver_products(raw: DataFrame, specs: DataFrame) -> DataFrame:
@@ -246,6 +248,13 @@ def checked_orders(raw: DataFrame, customers: DataFrame, products: DataFrame,
     return check_orders(current_orders(raw), customers, products, as_of)
 
 
+def order_versions_by_load(raw: DataFrame, customers: DataFrame, products: DataFrame,
+                           as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The latest version of every order within each load that carried it, with its failed rules."""
+    versions = latest_version(_keyed(cleanse_orders(raw), "order_id"), ["order_id", "batch_id"])
+    return check_orders(versions, customers, products, as_of)
+
+
 def silver_orders_from_checked(checked: DataFrame) -> DataFrame:
     valid, _ = split_valid(checked)
     return valid.select(*SILVER_ORDER_COLUMNS)

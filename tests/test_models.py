@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from basketlake import jobs
+from basketlake.plans import models as ML
 from basketlake.plans.layers import ShopLayers
 from support import data_dir
 
@@ -37,3 +39,31 @@ def test_demand_forecast_covers_eight_weeks_per_category(spark, root):
     per_cat = {r["category"]: r["n"] for r in fc.groupBy("category").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert per_cat and set(per_cat.values()) == {8}
     assert fc.filter((F.col("units_forecast") < 0) | (F.col("revenue_forecast") < 0)).count() == 0
+
+
+def test_lifetime_value_is_forecast_for_every_customer(spark, root):
+    forecast = jobs.clv_forecast(spark, root)
+    assert forecast.filter("predicted_revenue is null or predicted_revenue < 0").count() == 0
+    assert forecast.select("customer_id").distinct().count() == ShopLayers(spark, root).customers.count()
+
+
+def test_every_visit_is_scored_and_buying_visits_rank_higher(spark, root):
+    scores = jobs.session_conversion_model(spark, root).persist()
+    assert scores.count() == jobs.sessionize_events(spark, root).count()
+    last = scores.agg(F.max("start")).first()[0]
+    held_out = scores.filter(F.col("start") >= F.lit(last) - F.expr("INTERVAL 90 DAYS"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(held_out)
+    assert auc > 0.55, auc
+
+
+def test_demand_forecast_beats_last_years_week(spark, root):
+    orders = ShopLayers(spark, root).enriched_orders.select("category", "order_date", "quantity", "revenue").persist()
+    weekly = {(r[0], r[1]): r[2] for r in orders.groupBy(
+        "category", F.date_trunc("week", "order_date").cast("date")).agg(F.sum("quantity")).collect()}
+    ours = naive = 0
+    for end in ("2025-06-29", "2025-08-31", "2025-10-26"):    # Sundays, each with eight later weeks
+        for r in ML.demand_forecast_category(orders.filter(F.col("order_date") <= end)).collect():
+            actual = weekly.get((r["category"], r["week_start"]), 0)
+            ours += abs(r["units_forecast"] - actual)
+            naive += abs(weekly.get((r["category"], r["week_start"] - dt.timedelta(weeks=52)), 0) - actual)
+    assert 0 < ours < naive, (ours, naive)
