@@ -32,9 +32,9 @@ SPACE_BYTE, END_BYTE, ZERO_BYTE = b"\xff", b"\xfe", b"\xc0"
 WORD_END = END_BYTE.decode("utf-8", "surrogateescape")
 REMEMBERED = 300_000
 PAIR_SLOTS = 1 << 21
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 # Words matched at once: every character of theirs has several edges.
-MATCHED_WORDS = 50_000
+MATCHED_WORDS = 25_000
 
 
 def _plain(text: str) -> bytes:
