@@ -145,9 +145,15 @@ class PieceMatcher:
 
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, size and id of every piece found in ``text``; -1 for characters that are no piece."""
-        padded = np.concatenate([text, np.zeros(self.width, np.uint8)])
+        padded = np.concatenate([text, np.zeros(max(self.width, 8), np.uint8)])
         suffixes = np.ndarray((len(text),), f"S{self.width}", padded, strides=(1,))
-        order = np.argsort(suffixes, kind="stable")
+        # Sort by the first eight bytes as one number, then order suffixes that share them.
+        heads = np.ndarray((len(text),), ">u8", padded, strides=(1,)).astype(np.uint64)
+        order = np.argsort(heads)
+        heads = heads[order]
+        same = heads[1:] == heads[:-1]
+        alike = np.flatnonzero(np.append(same, False) | np.append(False, same))
+        order[alike] = order[alike][np.argsort(suffixes[order[alike]])]
         ordered = suffixes[order]
         low, high = np.searchsorted(ordered, self.pieces), np.searchsorted(ordered, self.last, "right")
         counts = high - low
@@ -211,10 +217,10 @@ class PieceMatcher:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of texts; words met before are looked up."""
         split = [WORD.findall(self.model.normalize(text)) for text in texts]
-        fresh = sorted({word for words in split for word in words} - self.words.keys())
+        fresh = list(set().union(*split) - self.words.keys())
         if len(self.words) + len(fresh) > REMEMBERED:
             self.words.clear()
-            fresh = sorted({word for words in split for word in words})
+            fresh = list(set().union(*split))
         for k in range(0, len(fresh), MATCHED_WORDS):
             part = fresh[k:k + MATCHED_WORDS]
             self.words.update(zip(part, self.encode_words(part)))
