@@ -39,8 +39,8 @@ _ID_SCHEMA = StructType([StructField("event_id", StringType())])
 
 
 def _prior_max(spark: SparkSession, state: str, epoch: int):
-    """Greatest event time of all rows in earlier micro-batches (a scalar)."""
-    row = read_epochs(spark, f"{state}/max_time", _MAX_SCHEMA, before=epoch).agg(F.max("max_time")).first()
+    """Greatest event time of all rows in earlier micro-batches, in microseconds since 1970 (UTC)."""
+    row = read_epochs(spark, f"{state}/max_time", _MAX_SCHEMA, before=epoch).agg(F.unix_micros(F.max("max_time"))).first()
     return row[0]
 
 
@@ -54,7 +54,7 @@ def mark_late(rows: DataFrame, prior_max, batch: DataFrame | None = None,
     """
     loads = (batch if batch is not None else rows).groupBy("batch_id").agg(F.max("event_time").alias("__load_max"))
     before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.lit(prior_max).cast("timestamp") if prior_max is not None else F.lit(None).cast("timestamp")
+    prior = F.timestamp_micros(F.lit(prior_max).cast("long"))
     seen = F.greatest(F.max("__load_max").over(before), prior)
     loads = loads.select("batch_id", (F.unix_micros(seen) - delay_micros).alias("__wm"))
     marked = rows.join(F.broadcast(loads), "batch_id")
@@ -64,7 +64,7 @@ def mark_late(rows: DataFrame, prior_max, batch: DataFrame | None = None,
 
 def _save_max(batch: DataFrame, prior_max, state: str, epoch: int) -> None:
     top = batch.agg(F.max("event_time").alias("m"))
-    prior = F.lit(prior_max).cast("timestamp") if prior_max is not None else F.lit(None).cast("timestamp")
+    prior = F.timestamp_micros(F.lit(prior_max).cast("long"))
     write_epoch(top.select(F.greatest(F.col("m"), prior).alias("max_time")), f"{state}/max_time", epoch)
 
 
@@ -144,11 +144,11 @@ def _emit_final_windows(spark: SparkSession, out: str, final_out: str, epoch: in
     if new_max is None:
         return
     hour = 3600 * 1_000_000
-    new_wm = _micros(new_max) - DELAY_MICROS
+    new_wm = new_max - DELAY_MICROS
     ends = F.unix_micros("window_start") + hour
     closing = ends <= F.lit(new_wm)
     if prior_max is not None:
-        closing = closing & (ends > F.lit(_micros(prior_max) - DELAY_MICROS))
+        closing = closing & (ends > F.lit(prior_max - DELAY_MICROS))
     totals = (read_epochs(spark, out, _VIEWS_SCHEMA, before=epoch + 1).filter(closing)
               .groupBy("window_start", "section").agg(F.sum("views").cast("bigint").alias("views")))
     write_epoch(totals, final_out, epoch)
@@ -239,9 +239,9 @@ def sessionize_stream(spark: SparkSession, landing: str, out: str, checkpoint: s
                              (F.col("page") == PAGE_PURCHASE).cast("int").alias("__conv"))
         open_prev = _read_open(spark, state, epoch - 1)
         merged = _merge_sessions(events.unionByName(open_prev), gap_micros).persist()
-        new_max = batch.agg(F.max("event_time")).first()[0]
-        top = max(x for x in [prior, new_max] if x is not None) if (prior or new_max) else None
-        watermark = None if top is None else _micros(top) - DELAY_MICROS
+        new_max = batch.agg(F.unix_micros(F.max("event_time"))).first()[0]
+        top = max((x for x in [prior, new_max] if x is not None), default=None)
+        watermark = None if top is None else top - DELAY_MICROS
         closed = F.lit(False) if watermark is None else (F.col("__last") + gap_micros) <= F.lit(watermark)
         write_epoch(_as_sessions(merged.filter(closed)), out, epoch)
         write_epoch(merged.filter(~closed).drop("__sid"), f"{state}/open", epoch)
@@ -263,13 +263,6 @@ def _read_open(spark: SparkSession, state: str, epoch: int) -> DataFrame:
     return opened.filter(F.col("epoch") == epoch).drop("epoch")
 
 
-def _micros(ts) -> int:
-    import datetime as dt
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return int(ts.timestamp() * 1_000_000)
-
-
 def _as_sessions(df: DataFrame) -> DataFrame:
     return df.select("customer_id", F.timestamp_micros("__first").alias("session_start"),
                      F.timestamp_micros("__last").alias("session_end"), F.col("__n").cast("long").alias("events"),

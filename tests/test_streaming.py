@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
+
+from pyspark.sql import functions as F
 
 from basketlake.streaming import events as EV
 from basketlake.streaming import orders as OR
@@ -102,3 +105,19 @@ def test_final_windows_are_emitted_once_with_their_final_counts(spark, tmp_path)
     assert len(keys) == len(set(keys)) > 0
     totals = {(r["window_start"], r["section"]): r["views"] for r in views}
     assert all(totals[(r["window_start"], r["section"])] == r["views"] for r in final)
+
+
+def test_windows_close_at_the_watermark_wherever_the_driver_is(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TZ", "Europe/Amsterdam")
+    time.tzset()
+    try:
+        _run_views(spark, str(tmp_path), [[1, 2], [3, 4, 5]])
+        hour = 3600 * 1_000_000
+        ends = F.unix_micros("window_start") + hour
+        final = {r[0] for r in EV.read_final_page_views(spark, str(tmp_path / "out")).select(ends).collect()}
+        every = {r[0] for r in EV.read_page_views(spark, str(tmp_path / "out")).select(ends).collect()}
+        newest = spark.read.parquet(str(tmp_path / "landing")).agg(F.unix_micros(F.max("event_time"))).first()[0]
+        assert final == {end for end in every if end <= newest - 24 * hour} != every
+    finally:
+        monkeypatch.undo()
+        time.tzset()
