@@ -41,8 +41,14 @@ def count_below(df: DataFrame, value: str, descending: bool = False, ranges: int
     """Distinct ``value`` with ``n_at`` rows and ``n_before`` rows strictly before it.
 
     "Before" means smaller, or larger when ``descending``.  Nulls are ignored.
+    With one range the distinct values are sorted together, which suits columns
+    that take few of them.
     """
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n_at"))
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    if ranges == 1:
+        earlier = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.select(value, "n_at", F.coalesce(F.sum("n_at").over(earlier), F.lit(0)).alias("n_before"))
     key = F.col(value).cast("double")
     if descending:
         key = -key
@@ -57,7 +63,6 @@ def count_below(df: DataFrame, value: str, descending: bool = False, ranges: int
         "__range",
         F.coalesce(F.sum("__range_rows").over(
             Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
-    order = F.col(value).desc() if descending else F.col(value).asc()
     within = Window.partitionBy("__range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = counts.withColumn("__local", F.coalesce(F.sum("n_at").over(within), F.lit(0)))
     return (local.join(F.broadcast(offsets), "__range")

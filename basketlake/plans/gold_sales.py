@@ -19,6 +19,7 @@ from basketlake.functions.money import AMOUNT, amount_sum, cents_ratio, ratio, z
 from basketlake.operators.ranking import attach_single_row, count_below, top_ranked
 from basketlake.operators.rules import FAILED
 from basketlake.plans.silver import DEFAULT_AS_OF, with_silver
+from basketlake.session import checkpoint_root
 
 
 def month_of(c: str = "order_date") -> F.Column:
@@ -350,19 +351,22 @@ def customer_rfm_scores(orders: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF)
     """Recency, frequency and monetary value with 1..5 scores per buyer.
 
     A score is 1 + floor(5 c / n), c counting buyers strictly worse on that
-    measure.  ``count_below`` computes c exactly without a global sort.
+    measure.  ``count_below`` computes c exactly without a global sort.  The
+    totals of buyers are checkpointed, as every measure needs them.
     """
+    checkpoint_root(orders.sparkSession)
     as_of_col = F.lit(str(as_of)).cast("date")
     rfm = (orders.filter(F.col("order_date") <= as_of_col).groupBy("customer_id")
            .agg(F.max("order_date").alias("__last"), F.count(F.lit(1)).alias("frequency"),
                 amount_sum(F.col("revenue")).alias("monetary"))
            .withColumn("recency_days", F.datediff(as_of_col, F.col("__last")).cast("int"))
-           .drop("__last"))
+           .drop("__last").checkpoint())
     total = rfm.agg(F.count(F.lit(1)).alias("__n"))
     out = rfm
-    for measure, score, desc in [("recency_days", "r_score", True), ("frequency", "f_score", False),
-                                 ("monetary", "m_score", False)]:
-        below = count_below(rfm, measure, descending=desc).select(measure, F.col("n_before").alias(f"__c_{score}"))
+    # Days and order counts take few distinct values; amounts take many.
+    for measure, score, desc, ranges in [("recency_days", "r_score", True, 1), ("frequency", "f_score", False, 1),
+                                         ("monetary", "m_score", False, 64)]:
+        below = count_below(rfm, measure, descending=desc, ranges=ranges).select(measure, F.col("n_before").alias(f"__c_{score}"))
         out = out.join(below, measure, "left")
     # One row holding the number of buyers, attached to every buyer.
     out = attach_single_row(out, total)

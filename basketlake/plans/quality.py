@@ -9,6 +9,7 @@ keys, so a hot key (a bot's customer id) is one row in the join.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -213,36 +214,25 @@ def _as_text(df: DataFrame, c: str, agg: F.Column) -> F.Column:
     return agg.cast("string")
 
 
-def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """rows, nulls, distinct values, min and max (as text) of every column.
-
-    One aggregation over the table; the per-column results are unpivoted.
-    """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), F.countDistinct(c).alias(f"d{i}")]
-        if not isinstance(df.schema[c].dataType, ArrayType):
-            aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, c in enumerate(df.columns):
-        is_list = isinstance(df.schema[c].dataType, ArrayType)
-        lo = F.lit(None).cast("string") if is_list else _as_text(df, c, F.col(f"lo{i}"))
-        hi = F.lit(None).cast("string") if is_list else _as_text(df, c, F.col(f"hi{i}"))
-        entries.append(F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"),
-                                F.col(f"d{i}").alias("distinct_values"), lo.alias("min_value"), hi.alias("max_value")))
-    return (wide.select(F.col("__rows"), F.explode(F.array(*entries)).alias("e"))
-            .select(F.lit(name).alias("table_name"), "e.column_name", F.col("__rows").cast("bigint").alias("rows"),
-                    F.col("e.nulls").cast("bigint").alias("nulls"),
-                    F.col("e.distinct_values").cast("bigint").alias("distinct_values"), "e.min_value", "e.max_value"))
+def _profile_column(table: str, df: DataFrame, c: str) -> DataFrame:
+    """One row of facts about a column, from the counts of its values."""
+    value = F.col(f"`{c}`")
+    counts = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.count("value").alias("distinct_values"), _as_text(df, c, F.min("value")).alias("min_value"),
+        _as_text(df, c, F.max("value")).alias("max_value"),
+    ).select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "*")
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for name, df in tables.items():
-        part = profile_table(name, df)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """rows, nulls, distinct values, min and max (as text) of every column of every table.
+
+    Every column is read and grouped by itself: exact distinct counts of many
+    columns in one aggregation would copy each row once per column.
+    """
+    return reduce(DataFrame.unionByName, [_profile_column(name, df, c) for name, df in tables.items() for c in df.columns])
 
 
 _LIST_COLUMNS = {"brands", "product_names"}

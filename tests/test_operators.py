@@ -20,7 +20,9 @@ def test_count_below_matches_brute_force(spark):
     values += [rng.random() for _ in range(300)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v double")
     for desc in (False, True):
-        got = {r["v"]: (r["n_at"], r["n_before"]) for r in count_below(df, "v", descending=desc, ranges=7).collect()}
+        got, sorted_together = ({r["v"]: (r["n_at"], r["n_before"])
+                                 for r in count_below(df, "v", descending=desc, ranges=n).collect()} for n in (7, 1))
+        assert got == sorted_together
         present = [v for v in values if v is not None]
         for v in set(present):
             before = sum(1 for x in present if (x > v if desc else x < v))
