@@ -77,8 +77,8 @@ def _regions(sketches: DataFrame, max_documents: int, max_shingles: int) -> tupl
         placed = sketches.select("id", "n_shingles", F.posexplode(keys).alias("tree", "region"))
         if crowded is not None:
             placed = placed.join(crowded.select("id", "tree"), ["id", "tree"], "left_semi")
-        sizes = placed.groupBy("region").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"),
-                                             F.sum(F.shiftright(F.xxhash64("id"), 24)).alias("members"))
+        members = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "id")) for seed in (1, 2)])
+        sizes = placed.groupBy("region").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"), members.alias("members"))
         sizes = stored(sizes.filter("n > 1"), "region-sizes")
         fits = (F.col("n") == 2) | (F.col("n") <= max_documents) & (F.col("weight") <= max_shingles)
         once = sizes.filter(fits).groupBy("n", "members").agg(F.min("region").alias("region")).select("region")
