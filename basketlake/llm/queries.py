@@ -53,7 +53,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document; fold 1 of 3 is never learnt from."""
     docs = _documents(spark, root)
-    model = quality.train(*quality.labelled_features(docs, _labels(spark, root).filter(_fold(3) != 1)))
+    model = quality.learn(docs, _labels(spark, root).filter(_fold(3) != 1))
     return (quality.score_quality(docs, model, keep=["doc_id"])
             .withColumn("held_out", F.coalesce(_fold(3) == 1, F.lit(False))))
 

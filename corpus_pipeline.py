@@ -27,7 +27,7 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality ranking, learnt from ``labels``, calls good."""
-    model = quality.train(*quality.labelled_features(docs, spark.read.parquet(f"{root}/labels.parquet")))
+    model = quality.learn(docs, spark.read.parquet(f"{root}/labels.parquet"))
     scored = quality.score_quality(_whole_rows(docs), model, keep=["document"])
     return scored.filter("predicted = 1").select("document.*")
 
