@@ -1,11 +1,12 @@
 """Cross-entropy difference between a target and a background language model.
 
 Both models are interpolated bigram models of the same order, smoothing and
-vocabulary: words are hashed into ``WORDS`` entries and word pairs into
-``PAIRS`` entries, so the models have a fixed size however large the corpus
-is, and every word of every document is counted.  A document's score is the
-mean difference of its words' losses under the two models; lower means closer
-to the target.
+vocabulary.  Every different word and word pair of the corpus has its own
+count: a word is known by a 64-bit hash, a pair by those of its two words.
+Documents are scored in chunks of bounded size, each with the counts of the
+words and pairs it holds, so no task needs a whole model.  A document's score
+is the mean difference of its words' losses under the two models; lower means
+closer to the target.
 """
 
 from __future__ import annotations
@@ -16,67 +17,80 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from basketlake.llm.text_arrays import SECOND, mix, slices, sums, with_text_columns, word_codes, word_hashes
+from basketlake.llm.shared_tables import stored
+from basketlake.llm.text_arrays import slices, sums, word_codes, word_hashes
 
-WORDS = 1 << 18
-PAIRS = 1 << 20
+CHUNK_BITS = 25
 PAIR_WEIGHT = 0.6
 
 
-def _entries(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vocabulary entry of each word, pair entry of it and its predecessor (-1 at a start), first word per text."""
-    words, firsts = word_hashes(text, offsets, word_codes())
-    pairs = np.full(len(words), -1)
-    if len(words) > 1:
-        pairs[1:] = (mix(words[:-1] * SECOND + words[1:]) % np.uint64(PAIRS)).astype(np.int64)
-        pairs[firsts[:-1][firsts[:-1] < len(words)]] = -1
-    return (words % np.uint64(WORDS)).astype(np.int64), pairs, firsts
+class _Ngrams:
+    """Different words and pairs of some texts, where they stand, and their counts in target texts and in all."""
 
+    def __init__(self, column: pa.Array, wanted: np.ndarray):
+        hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for _, text, offsets in slices(column):
+            words, firsts = word_hashes(text, offsets, word_codes())
+            hashes.append(words)
+            sizes.append(np.diff(firsts))
+        self.sizes = np.concatenate(sizes)
+        self.ends = np.cumsum(self.sizes)
+        self.words, self.word_at = np.unique(np.concatenate(hashes), return_inverse=True)
+        follows = np.ones(len(self.word_at), bool)
+        follows[(self.ends - self.sizes)[self.sizes > 0]] = False
+        self.second = np.flatnonzero(follows)
+        codes = self.word_at[self.second - 1] * len(self.words) + self.word_at[self.second]
+        self.pairs, self.pair_at = np.unique(codes, return_inverse=True)
+        member = np.repeat(wanted, self.sizes)
+        self.word_counts = self._counts(self.word_at, member, len(self.words))
+        self.pair_counts = self._counts(self.pair_at, member[self.second], len(self.pairs))
+
+    @staticmethod
+    def _counts(at: np.ndarray, member: np.ndarray, n: int) -> np.ndarray:
+        return np.array([np.bincount(at[member], minlength=n), np.bincount(at, minlength=n)])
+
+
+def _flags(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(bool)
 
-def count_entries(docs: DataFrame, text_col: str = "text", target_col: str = "target") -> DataFrame:
-    """``entry, target, background``: counts over target documents and over all documents.
 
-    Entries below ``WORDS`` are words, the rest word pairs.  Each task adds up
-    its own counts first.
+def count_ngrams(docs: DataFrame, text_col: str = "text", target_col: str = "target", chunk_col: str | None = None) -> DataFrame:
+    """``before, word, target, background, chunks``: counts over target documents and over all documents.
+
+    ``before`` and ``word`` are hashes of a pair's words; ``before`` is 0 for
+    single words.  ``chunks`` lists the values of ``chunk_col`` it occurs in.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, WORDS + PAIRS), np.int64)
         for batch in batches:
-            wanted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for first, text, offsets in slices(batch.column(0)):
-                words, pairs, firsts = _entries(text, offsets)
-                member = np.repeat(wanted[first:first + len(offsets) - 1], np.diff(firsts))
-                for row, chosen in ((0, member), (1, slice(None))):
-                    totals[row, :WORDS] += np.bincount(words[chosen], minlength=WORDS)
-                    some = pairs[chosen]
-                    totals[row, WORDS:] += np.bincount(some[some >= 0], minlength=PAIRS)
-        seen = np.flatnonzero(totals[1])
-        for part in np.array_split(seen, len(seen) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(totals[0, part]), pa.array(totals[1, part])],
-                                             names=["entry", "target", "background"])
-
-    parts = docs.select(F.col(text_col), F.coalesce(target_col, F.lit(False))).mapInArrow(
-        run, "entry int, target long, background long")
-    return parts.groupBy("entry").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-class NgramModel:
-    """Losses of words under one interpolated bigram model."""
-
-    def __init__(self, counts: np.ndarray):
-        self.words, self.pairs = counts[:WORDS].astype(np.float32), counts[WORDS:].astype(np.float32)
-        # The same prior weight relative to its size for every model.
-        total = float(self.words.sum())
-        prior = 0.1 * max(total, 1.0) / WORDS
-        self.chance = ((self.words + prior) / (total + prior * WORDS)).astype(np.float32)
-
-    def losses(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        chance = self.chance[words]
-        before = np.concatenate([[0], words[:-1]]).astype(np.int64)[:len(words)]
-        context = np.where(pairs >= 0, self.words[before], 0)
-        follows = np.minimum(self.pairs[np.maximum(pairs, 0)] / np.maximum(context, 1), 1)
-        return -np.log(np.where(context > 0, PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * chance, chance))
+            chunks, wanted = batch.column(2).to_numpy(), _flags(batch.column(1))
+            for chunk in np.unique(chunks):
+                rows = np.flatnonzero(chunks == chunk)
+                own = _Ngrams(batch.column(0).take(pa.array(rows)), wanted[rows])
+                before, word = np.divmod(own.pairs, max(len(own.words), 1))
+                keys = [np.concatenate([np.zeros(len(own.words), np.uint64), own.words[before]]), np.concatenate([own.words, own.words[word]])]
+                counts = np.concatenate([own.word_counts, own.pair_counts], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[0]), chunk)), *[pa.array(k.view(np.int64)) for k in keys],
+                                                  *[pa.array(c) for c in counts]], names=["chunk", "before", "word", "target", "background"])
+
+    chunk = F.lit(0).cast("long") if chunk_col is None else F.col(chunk_col)
+    parts = docs.select(F.col(text_col), F.coalesce(target_col, F.lit(False)), chunk.alias("__chunk")).mapInArrow(
+        run, "chunk long, before long, word long, target long, background long")
+    return parts.groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("background").alias("background"),
+                                               F.collect_set("chunk").alias("chunks"))
+
+
+def _losses(words: np.ndarray, pairs: np.ndarray, total: int, vocabulary: int, own: _Ngrams) -> np.ndarray:
+    """Loss of every word under one interpolated bigram model, given its counts."""
+    # The same prior weight relative to its size for every model.
+    prior = 0.1 * max(total, 1) / max(vocabulary, 1)
+    chance = ((words + prior) / (total + prior * vocabulary))[own.word_at]
+    context = words[own.word_at[own.second - 1]]
+    follows = pairs[own.pair_at] / np.maximum(context, 1)
+    mixed = chance.copy()
+    mixed[own.second] = np.where(context > 0, PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * chance[own.second], chance[own.second])
+    return -np.log(mixed)
 
 
 def score_documents(docs: DataFrame, text_col: str = "text", target_col: str = "target",
@@ -87,21 +101,34 @@ def score_documents(docs: DataFrame, text_col: str = "text", target_col: str = "
     true ``target_col`` (null counts as false).  A text without words has null
     losses and score.  Columns of the same names are replaced.
     """
-    table = count_entries(docs, text_col, target_col).toArrow()
-    counts = np.zeros((2, WORDS + PAIRS), np.int64)
-    counts[:, table["entry"].to_numpy()] = [table["target"].to_numpy(), table["background"].to_numpy()]
-    models = docs.sparkSession.sparkContext.broadcast([NgramModel(c) for c in counts])
-
-    def compute(column: pa.Array) -> list:
-        sizes, losses = [np.zeros(0, np.int64)], [np.zeros((2, 0))]
-        for _, text, offsets in slices(column):
-            words, pairs, firsts = _entries(text, offsets)
-            sizes.append(np.diff(firsts))
-            losses.append(np.array([sums(m.losses(words, pairs), firsts[:-1], firsts[1:]) for m in models.value]))
-        count = np.concatenate(sizes)
-        target, background = np.concatenate(losses, axis=1) / np.maximum(count, 1)
-        empty = count == 0
-        return [count, *[pa.array(x.round(9), mask=empty) for x in (target, background, target - background)]]
-
-    return with_text_columns(docs, text_col, "n_words long, target_loss double, background_loss double, score double",
-                             compute, keep)
+    new = T.StructType.fromDDL("n_words long, target_loss double, background_loss double, score double")
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in new.names]
+    schema = T.StructType([docs.schema[c] for c in kept] + new.fields)
+    # Texts of like length, fewer of them the longer they are, so that a chunk's size is bounded.
+    length = F.floor(F.log2(F.coalesce(F.octet_length(text_col), F.lit(0)) + 64)).cast("int")
+    run = F.floor(F.monotonically_increasing_id() / F.pow(F.lit(2.0), F.greatest(CHUNK_BITS - length, F.lit(0))))
+    whole = stored(docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").alias("__text"),
+                               F.coalesce(target_col, F.lit(False)).alias("__target"), F.xxhash64(length, run).alias("__chunk")), "chunks")
+    # What occurs in one chunk only is counted there again.
+    counts = count_ngrams(whole, "__text", "__target", "__chunk").filter("before = 0 or size(chunks) > 1")
+    counts = stored(counts, "ngram-counts")
+    size = counts.filter("before = 0").agg(F.count("*"), F.sum("target"), F.sum("background")).first()
+    vocabulary, totals = size[0], [size[1] or 0, size[2] or 0]
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        own = _Ngrams(texts["__text"], _flags(texts["__target"]))
+        before, word = (known[c].to_numpy().view(np.uint64) for c in ("before", "word"))
+        corpus = np.array([known["target"].to_numpy(), known["background"].to_numpy()])
+        single = before == 0
+        at = np.searchsorted(own.words, word)
+        own.word_counts[:, at[single]] = corpus[:, single]
+        codes = np.searchsorted(own.words, before[~single]) * len(own.words) + at[~single]
+        own.pair_counts[:, np.searchsorted(own.pairs, codes)] = corpus[:, ~single]
+        losses = [sums(_losses(w, p, total, vocabulary, own), own.ends - own.sizes, own.ends) / np.maximum(own.sizes, 1)
+                  for w, p, total in zip(own.word_counts, own.pair_counts, totals)]
+        empty = own.sizes == 0
+        columns = [pa.array(x.round(9), mask=empty) for x in (*losses, losses[0] - losses[1])]
+        return pa.Table.from_arrays([*[texts[c] for c in kept], pa.array(own.sizes), *columns], names=schema.names)
+
+    lookups = counts.select(F.explode("chunks").alias("__chunk"), "before", "word", "target", "background")
+    return whole.groupBy("__chunk").cogroup(lookups.groupBy("__chunk")).applyInArrow(score, schema)
