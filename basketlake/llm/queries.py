@@ -14,6 +14,7 @@ from basketlake.llm.exact_dedup import exact_duplicates
 from basketlake.llm.line_dedup import drop_repeated_lines
 from basketlake.llm.near_dedup import near_duplicates
 from basketlake.llm.packing import pack_documents
+from basketlake.llm.passage_dedup import drop_repeated_passages
 from basketlake.llm.piece_matching import decode_pieces, encode_pieces
 from basketlake.llm.vector_search import nearest_vectors, whole_numbers
 
@@ -98,6 +99,12 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(_documents(spark, root), words=3, percent=85)
 
 
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words before, words dropped and a digest of the words left, per document."""
+    return drop_repeated_passages(_documents(spark, root).select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten vectors nearest to every hundredth one."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
