@@ -21,16 +21,15 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlake.llm.chunks import CHUNK_BYTES, from_bytes, merged, pack_pairs, text_chunks, to_bytes, unpack_pairs
 from basketlake.llm.shared_tables import stored
 from basketlake.llm.text_arrays import THIRD, mix, slices, word_codes, word_hashes
 
 WORDS = 13
-CHUNK_BYTES = 8 << 20
 PART_BYTES = 16 << 20
 SAMPLED_PER_PART = 32
 # Depth in words of a suffix's upper tree levels, and the bits each gives to its path.
@@ -63,55 +62,13 @@ def suffixes(hashes: np.ndarray, firsts: np.ndarray, words: int) -> tuple[np.nda
     return places[whole], keys[whole], path[whole]
 
 
-def _smallest(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys with the smallest id of each."""
-    order = np.argsort(keys, kind="stable")
-    keys, ids = keys[order], ids[order]
-    heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[heads], np.minimum.reduceat(ids, heads) if len(heads) else ids
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """Integers as compressed planes of equal-weight bytes."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    count = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], count * 8, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel()
-
-
-def pack_pairs(keys: np.ndarray, ids: np.ndarray) -> bytes:
-    """Sorted keys with their ids, as one block."""
-    lowest = ids.min() if len(ids) else np.int64(0)
-    head = _packed(np.diff(keys, prepend=np.uint64(0)))
-    return (len(head).to_bytes(8, "little") + int(lowest).to_bytes(8, "little", signed=True) + head
-            + _packed(ids.view(np.uint64) - lowest.astype(np.int64).view(np.uint64)))
-
-
-def unpack_pairs(block: bytes) -> tuple[np.ndarray, np.ndarray]:
-    size, lowest = int.from_bytes(block[:8], "little"), np.int64(int.from_bytes(block[8:16], "little", signed=True))
-    return (np.cumsum(_unpacked(block[16:16 + size]), dtype=np.uint64),
-            (_unpacked(block[16 + size:]) + lowest.view(np.uint64)).view(np.int64))
-
-
-def _ids(column: pa.Array) -> np.ndarray:
-    return pc.fill_null(column, int(NO_ID)).to_numpy(zero_copy_only=False)
+def _ids(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.fill_null(column, int(NO_ID)).to_numpy()
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number runs of rows that hold about ``CHUNK_BYTES`` of text; a longer text is a chunk of its own."""
-    chunk, size = TaskContext.get().partitionId() << 32, 0
-    for batch in batches:
-        numbers = []
-        for length in pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist():
-            if size and size + length > CHUNK_BYTES:
-                chunk, size = chunk + 1, 0
-            size += length
-            numbers.append(chunk)
-        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), *batch.columns], names=["chunk", *batch.schema.names])
+    for number, rows in text_chunks(batches, 1, CHUNK_BYTES):
+        yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([to_bytes(rows)], pa.binary())], names=["chunk", "rows"])
 
 
 def _part_bounds(texts: DataFrame, words: int) -> np.ndarray:
@@ -141,7 +98,7 @@ def _deep_nodes(part: pa.Table) -> pa.Table:
     """The repeats of one part of the tree: for every chunk, its suffixes that a smaller id also holds."""
     chunks = part.column("chunk").to_pylist()
     blocks = [unpack_pairs(block) for block in part.column("block").to_pylist()]
-    keys, ids = _smallest(np.concatenate([k for k, _ in blocks]), np.concatenate([i for _, i in blocks]))
+    keys, ids = merged(np.concatenate([k for k, _ in blocks]), np.concatenate([i for _, i in blocks]), np.minimum)
     answers = []
     for own_keys, own_ids in blocks:
         first = ids[np.searchsorted(keys, own_keys)]
@@ -165,54 +122,47 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                         F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(names)
                                                        if c != text_col]).alias("others"))
-    schema = T.StructType([T.StructField("chunk", T.LongType()), *texts.schema.fields])
-    chunked = stored(texts.mapInArrow(_chunks, schema), "passage-chunks")
-    bounds, codes = _part_bounds(chunked, words), word_codes(lower=False)
+    bounds, codes = _part_bounds(texts, words), word_codes(lower=False)
+    chunked = stored(texts.mapInArrow(_chunks, "chunk long, rows binary"), "passage-chunks")
 
     def blocks_of(chunk: int, held: list) -> pa.RecordBatch:
         keys, parts, ids = (np.concatenate(c) for c in zip(*held))
         order = np.argsort(parts, kind="stable")
         edges = np.searchsorted(parts[order], np.arange(len(bounds) + 2))
         found = [k for k in range(len(bounds) + 1) if edges[k] < edges[k + 1]]
-        blocks = [pack_pairs(*_smallest(keys[rows], ids[rows])) for rows in (order[edges[k]:edges[k + 1]] for k in found)]
+        blocks = [pack_pairs(*merged(keys[rows], ids[rows], np.minimum)) for rows in (order[edges[k]:edges[k + 1]] for k in found)]
         return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array([chunk] * len(found), pa.int64()),
                                            pa.array(blocks, pa.binary())], names=["part", "chunk", "block"])
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
         for batch in batches:
-            numbers, ids = batch.column(0).to_numpy(), _ids(batch.column(1))
-            edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
-            for start, end in zip(edges, edges[1:]):
-                if end > start and numbers[start] != current:
-                    if held:
-                        yield blocks_of(current, held)
-                    current, held = int(numbers[start]), []
-                for row, text, offsets in slices(batch.column(2).slice(start, end - start)):
+            for chunk, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                rows, held = from_bytes(data), []
+                ids = _ids(rows.column("id"))
+                for row, text, offsets in slices(rows.column("text")):
                     hashes, firsts = word_hashes(text, offsets, codes)
                     places, keys, paths = suffixes(hashes, firsts, words)
-                    owners = np.searchsorted(firsts, places, "right") - 1 + start + row
+                    owners = np.searchsorted(firsts, places, "right") - 1 + row
                     held.append((keys, np.searchsorted(bounds, paths, "right").astype(np.int32), ids[owners]))
-        if held:
-            yield blocks_of(current, held)
+                yield blocks_of(chunk, held)
 
-    blocks = chunked.select("chunk", "id", "text").mapInArrow(dealt, "part int, chunk long, block binary")
+    blocks = chunked.mapInArrow(dealt, "part int, chunk long, block binary")
     repeats = blocks.groupBy("part").applyInArrow(_deep_nodes, "chunk long, block binary")
 
     new = T.StructType.fromDDL("text string, n_words long, n_removed long, removed array<struct<start: long, length: long>>")
-    result = T.StructType([chunked.schema["others"], *new.fields])
+    result = T.StructType([texts.schema["others"], *new.fields])
 
-    def cut(rows: pa.Table, found: pa.Table) -> pa.Table:
-        ids = _ids(rows.column("id").combine_chunks())
-        column = rows.column("text").combine_chunks()
+    def cut(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        rows = from_bytes(chunk.column("rows")[0])
+        ids = _ids(rows.column("id"))
         known = [unpack_pairs(block) for block in found.column("block").to_pylist()]
         hashed = []
-        for row, text, offsets in slices(column):
+        for row, text, offsets in slices(rows.column("text")):
             hashes, firsts = word_hashes(text, offsets, codes)
             places, keys, _ = suffixes(hashes, firsts, words)
             hashed.append((row, text, offsets, firsts, places, keys, ids[np.searchsorted(firsts, places, "right") - 1 + row]))
-        keys, first = _smallest(np.concatenate([k for k, _ in known] + [h[5] for h in hashed]),
-                                np.concatenate([i for _, i in known] + [h[6] for h in hashed]))
+        keys, first = merged(np.concatenate([k for k, _ in known] + [h[5] for h in hashed]),
+                                np.concatenate([i for _, i in known] + [h[6] for h in hashed]), np.minimum)
         texts, totals, gone, spans = [], [], [], []
         for row, text, offsets, firsts, places, own, owners in hashed:
             change = np.zeros(firsts[-1] + 1, np.int64)

@@ -16,6 +16,7 @@ from basketlake.llm.near_dedup import near_duplicates
 from basketlake.llm.packing import pack_documents
 from basketlake.llm.passage_dedup import drop_repeated_passages
 from basketlake.llm.piece_matching import decode_pieces, encode_pieces
+from basketlake.llm.token_alignment import COUNTS, align_tokens
 from basketlake.llm.vector_search import nearest_vectors, whole_numbers
 
 
@@ -118,3 +119,10 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     decoded = decode_pieces(encoded.withColumn("ids", F.col("piece_ids")), model)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), F.col("ids").alias("piece_ids"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer match, per document."""
+    model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
+    aligned = align_tokens(_documents(spark, root), byte_bpe(), model, keep=["doc_id"])
+    return aligned.select("doc_id", *COUNTS, F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))

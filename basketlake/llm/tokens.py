@@ -22,7 +22,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 UNSAFE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
-def _byte_signs() -> dict[str, int]:
+def byte_signs() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary file."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
@@ -31,7 +31,7 @@ def _byte_signs() -> dict[str, int]:
 
 def _merge_ranks(tokenizer_json: str) -> dict[bytes, int]:
     """Every token's bytes and id; ids must follow the order of the merges."""
-    model, signs = json.loads(tokenizer_json)["model"], _byte_signs()
+    model, signs = json.loads(tokenizer_json)["model"], byte_signs()
     ranks = {bytes(map(signs.__getitem__, token)): k for token, k in model["vocab"].items() if not token.startswith("<|")}
     merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
     if merged != sorted(merged):
