@@ -19,6 +19,8 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from basketlake.llm.chunks import CHUNK_BYTES, from_bytes, merged, pack_pairs, text_chunks, to_bytes, unpack_pairs
+from basketlake.llm.chunks import from_bytes, merged, pack, pack_pairs, text_chunks, to_bytes, unpack, unpack_pairs
 from basketlake.llm.shared_tables import stored
 from basketlake.llm.tokens import byte_signs
 
 # Links are counted in this many parts, by token of A.
 PARTS = 64
+CHUNK_BYTES = 4 << 20
 WORDS_TOGETHER = 20_000
-OUTPUT_BYTES = 4 << 20
+REMEMBERED = 250_000
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 OTHER_SPACE = re.compile(r"\s | \s|\A\s|\s\Z")
 PIECE_SPACE = "▁"
@@ -45,7 +48,56 @@ BLOCK = "part int, chunk long, block binary"
 
 def _flat(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for every start, ``size`` numbers each, one after the other."""
-    return np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+class Aligned(NamedTuple):
+    """The tokens of many words: how many each has, and all in a row, as ``id * 2 + 1`` where a group ends and ``id * 2`` elsewhere.
+
+    A word that a tokenizer does not give back exactly has no tokens.
+    """
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    a: np.ndarray
+    b: np.ndarray
+
+    def take(self, words: np.ndarray) -> Aligned:
+        n_a, n_b = self.n_a[words], self.n_b[words]
+        return Aligned(n_a, n_b, self.a[_flat((np.cumsum(self.n_a) - self.n_a)[words], n_a)],
+                       self.b[_flat((np.cumsum(self.n_b) - self.n_b)[words], n_b)])
+
+    def group_counts(self) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(self.a & 1))[np.append(0, np.cumsum(self.n_a))])
+
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(per word, codes, times)``: the pairs of tokens that share a group, and how often each occurs there."""
+        sides = []
+        for tokens in (self.a, self.b):
+            last = tokens & 1
+            keys = ((np.cumsum(last) - last) << 32 | tokens >> 1).astype(np.uint64)
+            sides.append(merged(keys, np.ones(len(keys), np.int64), np.add))
+        (a, a_times), (b, b_times) = ((keys.astype(np.int64), times) for keys, times in sides)
+        starts = np.searchsorted(b >> 32, a >> 32)
+        sizes = np.searchsorted(b >> 32, a >> 32, "right") - starts
+        partner, group = _flat(starts, sizes), np.repeat(a >> 32, sizes)
+        per_word = np.diff(np.searchsorted(group, np.append(0, np.cumsum(self.group_counts()))))
+        return per_word, np.repeat((a & 0xFFFFFFFF) << 32, sizes) | (b[partner] & 0xFFFFFFFF), np.repeat(a_times, sizes) * b_times[partner]
+
+    def told(self) -> list[str]:
+        """Each word's groups as text."""
+        sides = []
+        for tokens in (self.a, self.b):
+            names, ends = list(map(str, (tokens >> 1).tolist())), (np.flatnonzero(tokens & 1) + 1).tolist()
+            sides.append([names[i] if j == i + 1 else ",".join(names[i:j]) for i, j in zip([0, *ends], ends)])
+        groups = list(map("|".join, zip(*sides)))
+        ends = np.cumsum(self.group_counts()).tolist()
+        return [";".join(groups[i:j]) for i, j in zip([0, *ends], ends)]
 
 
 class Aligner:
@@ -63,7 +115,11 @@ class Aligner:
         self.b_bytes = [bytes([int(self.b.id_to_piece(k)[3:5], 16)]) if self.b.is_byte(k)
                         else self.b.id_to_piece(k).replace(PIECE_SPACE, " ").encode() for k in range(self.b.get_piece_size())]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
-        self.names = [str(k) for k in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers = WordNumbers()
+        self.known = Aligned(*[np.zeros(0, np.int64)] * 4)
 
     def _a_tokens(self, text: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         encoding = self.a.encode(text, add_special_tokens=False)
@@ -80,44 +136,42 @@ class Aligner:
         shared = np.append(found[1:, 1] < found[:-1, 2], False) | (found[:, 1] == found[:, 2])
         return ids, np.where(shared, np.cumsum(self.b_sizes[ids]), found[:, 2] + 1)
 
-    def align(self, words: list[str]) -> pa.Table:
-        """Per word: token counts, groups as text and links with how often each occurs; nulls if it does not round-trip."""
+    def align(self, words: list[str]) -> Aligned:
         text = " ".join(words)
         data = np.frombuffer((" " + text).encode(), np.uint8)
         (a, a_ends), (b, b_ends) = self._a_tokens(" " + text, data), self._b_tokens(text)
         if b"".join(map(self.a_bytes.__getitem__, a.tolist())) != data.tobytes() or \
                 b"".join(map(self.b_bytes.__getitem__, b.tolist())) != data.tobytes():
             if len(words) == 1:
-                return pa.table([pa.array([None], f.type) for f in WORD_TABLE], schema=WORD_TABLE)
+                return Aligned(np.zeros(1, np.int64), np.zeros(1, np.int64), a[:0], b[:0])
             half = len(words) // 2
-            return pa.concat_tables([self.align(words[:half]), self.align(words[half:])])
-        ends = np.intersect1d(a_ends, b_ends)
+            return _joined([self.align(words[:half]), self.align(words[half:])])
         word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
-        a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
-        groups = np.diff(np.searchsorted(ends, word_ends, "right"), prepend=0)
-        first = np.cumsum(groups) - groups
-
-        a_from, b_from = (np.searchsorted(g, np.arange(len(ends) + 1)).tolist() for g in (a_group, b_group))
-        a_names, b_names = ([self.names[k] for k in ids.tolist()] for ids in (a, b))
-        told = [",".join(a_names[a_from[g]:a_from[g + 1]]) + "|" + ",".join(b_names[b_from[g]:b_from[g + 1]]) for g in range(len(ends))]
-        told = [";".join(told[f:f + n]) for f, n in zip(first.tolist(), groups.tolist())]
-
-        # Tokens that a group repeats are linked once, with the number of such links.
-        a_keys, a_times = np.unique(a_group << 32 | a, return_counts=True)
-        b_keys, b_times = np.unique(b_group << 32 | b, return_counts=True)
-        starts = np.searchsorted(b_keys >> 32, a_keys >> 32)
-        sizes = np.searchsorted(b_keys >> 32, a_keys >> 32, "right") - starts
-        partner = _flat(starts, sizes)
-        codes = np.repeat((a_keys & 0xFFFFFFFF) << 32, sizes) | (b_keys[partner] & 0xFFFFFFFF)
-        edges = np.append(0, np.searchsorted(np.repeat(a_keys >> 32, sizes), np.cumsum(groups)))
-        return pa.table([np.diff(np.searchsorted(a_ends, word_ends, "right"), prepend=0),
-                         np.diff(np.searchsorted(b_ends, word_ends, "right"), prepend=0), groups, pa.array(told),
-                         pa.ListArray.from_arrays(pa.array(edges, pa.int32()), codes),
-                         pa.ListArray.from_arrays(pa.array(edges, pa.int32()), np.repeat(a_times, sizes) * b_times[partner])], schema=WORD_TABLE)
-
-
-WORD_TABLE = pa.schema([("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups", pa.string()),
-                        ("links", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
+        ending = np.zeros((2, len(data) + 1), np.int64)
+        ending[0, a_ends] = ending[1, b_ends] = 1
+        return Aligned(np.diff(np.searchsorted(a_ends, word_ends, "right"), prepend=0), np.diff(np.searchsorted(b_ends, word_ends, "right"), prepend=0),
+                       a << 1 | ending[1, a_ends], b << 1 | ending[0, b_ends])
+
+    def look_up(self, words: list[str]) -> Aligned:
+        """``align`` for many words; those not met before are aligned some at a time."""
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        before = len(self.numbers)
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        new = list(islice(self.numbers, before, None)) if len(self.numbers) > before else []
+        # Words with white space at an end go alone: next to others, they would be cut elsewhere.
+        alone = [k for k, w in enumerate(new) if w[0].isspace() or w[-1].isspace()]
+        found, start = [self.known], 0
+        for stop in [*alone, len(new)]:
+            found += [self.align(new[k:min(k + WORDS_TOGETHER, stop)]) for k in range(start, stop, WORDS_TOGETHER)]
+            found += [self.align([new[stop]])] if stop < len(new) else []
+            start = stop + 1
+        self.known = _joined(found)
+        return self.known.take(numbers)
+
+
+def _joined(parts: list[Aligned]) -> Aligned:
+    return Aligned(*map(np.concatenate, zip(*parts)))
 
 
 @lru_cache(maxsize=2)
@@ -139,29 +193,6 @@ def split_words(text: str) -> list[str]:
     return WORD_GAP.split(text) if OTHER_SPACE.search(text) else text.split(" ")
 
 
-def _dictionary(words: list[str], align: Aligner) -> pa.Table:
-    """``align`` for many words, some at a time; words with white space at an end go alone."""
-    alone = [k for k, w in enumerate(words) if w[0].isspace() or w[-1].isspace()]
-    tables, start = [], 0
-    for stop in [*alone, len(words)]:
-        tables += [align.align(words[k:min(k + WORDS_TOGETHER, stop)]) for k in range(start, stop, WORDS_TOGETHER)]
-        tables += [align.align([words[stop]])] if stop < len(words) else []
-        start = stop + 1
-    return pa.concat_tables([WORD_TABLE.empty_table(), *tables]).combine_chunks()
-
-
-def _numbers(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return column.fill_null(0).to_numpy()
-
-
-def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, size and values of a column of lists; a null is an empty list."""
-    whole = column.combine_chunks()
-    whole = whole.chunk(0) if isinstance(whole, pa.ChunkedArray) else whole
-    offsets = whole.offsets.to_numpy()
-    return offsets[:-1].astype(np.int64), np.diff(offsets).astype(np.int64), whole.values.to_numpy(zero_copy_only=False)
-
-
 def _totals(best: bool):
     """Add up the counts of one part's links; ``best`` marks the commonest links of each token of A."""
     def add(part: pa.Table) -> pa.Table:
@@ -214,27 +245,23 @@ def align_tokens(docs: DataFrame, a_json: str, b_model: bytes, text_col: str = "
             index = WordNumbers()
             said = [np.fromiter(map(index.__getitem__, split_words(t)), np.int64) if t else np.zeros(0, np.int64)
                     for t in rows.column("text").to_pylist()]
-            words = _dictionary(list(index), align)
-            fails = ~words.column("n_a").is_valid().to_numpy()
-            said = [w[:0] if fails[w].any() else w for w in said]
-            starts, sizes, links = _lists(words.column("links"))
-            codes, place = np.unique(links, return_inverse=True)
-            held = np.zeros(len(codes), np.int64)
-            for own in said:
-                own = np.unique(own)
-                held[np.unique(place[_flat(starts[own], sizes[own])])] += 1
-            used = held > 0
-            codes, held = codes[used].astype(np.uint64), held[used]
+            words = align.look_up(list(index))
+            said = [own if words.n_a[own].all() else own[:0] for own in said]
+            sizes, links, _ = words.links()
+            starts, codes = np.cumsum(sizes) - sizes, _distinct(links)
+            place, held = np.searchsorted(codes, links), np.zeros(len(codes), np.int64)
+            for own in map(_distinct, said):
+                held[_distinct(place[_flat(starts[own], sizes[own])])] += 1
+            codes, held = codes[held > 0].astype(np.uint64), held[held > 0]
             part = (codes >> np.uint64(32)) % np.uint64(PARTS)
-            blocks = [{"part": int(p), "block": pack_pairs(codes[part == p], held[part == p])} for p in np.unique(part)]
-            lengths = np.append(0, np.cumsum([len(w) for w in said]))
-            texts = pa.table({"kept": rows.column("kept"), "words": pa.ListArray.from_arrays(
-                pa.array(lengths, pa.int32()), pa.array(np.concatenate(said).astype(np.int32)))})
-            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([to_bytes(texts)], pa.binary()), pa.array([to_bytes(words)], pa.binary()),
+            blocks = [{"part": int(p), "block": pack_pairs(codes[part == p], held[part == p])} for p in _distinct(part)]
+            columns = [np.array([len(own) for own in said]), np.concatenate(said), *words]
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([to_bytes(rows.select(["kept"]))], pa.binary()),
+                                              pa.array([list(map(pack, columns))], pa.list_(pa.binary())),
                                               pa.array([blocks], pa.list_(pa.struct([("part", pa.int32()), ("block", pa.binary())])))],
-                                             names=["chunk", "texts", "words", "blocks"])
+                                             names=["chunk", "kept", "words", "blocks"])
 
-    chunks = stored(texts.mapInArrow(encoded, "chunk long, texts binary, words binary, blocks array<struct<part: int, block: binary>>"), "aligned-chunks")
+    chunks = stored(texts.mapInArrow(encoded, "chunk long, kept binary, words array<binary>, blocks array<struct<part: int, block: binary>>"), "aligned-chunks")
     blocks = chunks.select("chunk", F.explode("blocks").alias("of")).select("of.part", "chunk", "of.block")
     copies = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTS + 1
     blocks = blocks.withColumn("copy", F.pmod(F.xxhash64("chunk"), F.lit(copies)).cast("int"))
@@ -247,35 +274,24 @@ def align_tokens(docs: DataFrame, a_json: str, b_model: bytes, text_col: str = "
     result = T.StructType([texts.schema["kept"], T.StructField("groups", T.StringType()), *[T.StructField(c, T.LongType()) for c in COUNTS]])
 
     def told(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        texts, words = from_bytes(chunk.column("texts")[0]), from_bytes(chunk.column("words")[0])
+        kept = from_bytes(chunk.column("kept")[0]).column("kept").combine_chunks()
+        lengths, said, *tokens = (unpack(column).view(np.int64) for column in chunk.column("words")[0].as_py())
+        words = Aligned(*tokens)
         pairs = [unpack_pairs(block) for block in known.column("block").to_pylist()]
         keys = np.concatenate([np.zeros(0, np.uint64), *[k for k, _ in pairs]])
-        figures = np.concatenate([np.zeros(0, np.int64), *[c for _, c in pairs]])
         order = np.argsort(keys)
-        keys, figures = keys[order], figures[order]
-        _, sizes, links = _lists(words.column("links"))
-        times, owner = _lists(words.column("times"))[2], np.repeat(np.arange(len(sizes)), sizes)
-        # Links of texts without tokens are not known; nothing adds them up.
-        figures = np.append(figures, 0)[np.searchsorted(keys, links.astype(np.uint64))]
-        per_word = [*[_numbers(words.column(c)) for c in COUNTS[:3]],
-                    *[np.bincount(owner, weights, len(sizes)).astype(np.int64) for weights in (times, times * (figures & 1))]]
-        sums = np.zeros(len(sizes), np.int64)
-        np.add.at(sums, owner, times * (figures >> 1))
-        per_word.append(sums)
-        starts, counts, said = _lists(texts.column("words"))
-        ends = starts + counts
-        totals = [np.append(0, np.cumsum(column[said])) for column in per_word]
-        names = words.column("groups").to_pylist()
-        batches, start = [], 0
-        while start < len(starts):
-            # Few texts at a time: the groups' text is several times as long as the document's.
-            stop = max(start + 1, int(np.searchsorted(ends, starts[start] + OUTPUT_BYTES // 64, "right")))
-            groups = [";".join(map(names.__getitem__, said[a:b].tolist())) for a, b in zip(starts[start:stop], ends[start:stop])]
-            batches.append(pa.RecordBatch.from_arrays(
-                [texts.column("kept").combine_chunks()[start:stop], pa.array(groups, pa.string()),
-                 *[pa.array(total[ends[start:stop]] - total[starts[start:stop]]) for total in totals]], names=result.names))
-            start = stop
-        return pa.Table.from_batches(batches)
-
-    aligned = chunks.select("chunk", "texts", "words").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(told, result)
+        # Links that only texts without tokens hold are not counted; nothing adds up their figures.
+        figures = np.append(np.concatenate([np.zeros(0, np.int64), *[c for _, c in pairs]])[order], 0)
+        sizes, links, times = words.links()
+        figures = figures[np.searchsorted(keys[order], links.astype(np.uint64))]
+        edges = np.append(0, np.cumsum(sizes))
+        per_word = [words.n_a, words.n_b, words.group_counts(),
+                    *[np.diff(np.append(0, np.cumsum(column))[edges]) for column in (times, times * (figures & 1), times * (figures >> 1))]]
+        ends = np.cumsum(lengths)
+        totals = [pa.array(np.diff(np.append(0, np.cumsum(column[said]))[np.append(0, ends)])) for column in per_word]
+        names = words.told()
+        groups = pa.array((";".join(map(names.__getitem__, said[a:b].tolist())) for a, b in zip([0, *ends.tolist()], ends.tolist())), pa.string())
+        return pa.table([kept, groups, *totals], names=result.names)
+
+    aligned = chunks.select("chunk", "kept", "words").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(told, result)
     return aligned.select(*[F.col(f"kept.c{k}").alias(c) for k, c in enumerate(kept)], "groups", *COUNTS)
