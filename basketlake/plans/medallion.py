@@ -83,7 +83,7 @@ def full_refresh(spark: SparkSession, layers: ShopLayers, root: str) -> DataFram
     return spark.createDataFrame([(n, counts[n]) for n in REPORTED], "table_name string, rows bigint")
 
 
-def _reported_sql() -> dict[str, str]:
+def reported_sql() -> dict[str, str]:
     from basketlake.plans import incremental as INC
     from basketlake.plans import silver as S
     return {
@@ -103,7 +103,7 @@ def _reported_sql() -> dict[str, str]:
 
 MEDALLION_FULL_REFRESH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql}))::BIGINT AS rows"
-    for name, sql in _reported_sql().items())
+    for name, sql in reported_sql().items())
 
 
 # --------------------------------------------------------------------------- SQL analytics

@@ -45,7 +45,7 @@ def _as_date(value: dt.date | str) -> F.Column:
     return F.lit(str(value)).cast("date")
 
 
-def _key_rejects(df: DataFrame, key: str) -> DataFrame:
+def key_rejects(df: DataFrame, key: str) -> DataFrame:
     """Rows whose normalised key is null, empty or malformed."""
     rule = F.when(F.col(key).isNull() | (F.col(key) == ""), F.lit("missing_key")).otherwise(F.lit("bad_key"))
     return (df.filter(~F.coalesce(well_formed_key(key, _prefix(key)), F.lit(False)))
@@ -95,7 +95,7 @@ def silver_customers(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> Da
 
 def quarantine_customers(raw: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     _, rejected = split_valid(current_customers(raw, as_of))
-    bad_keys = _key_rejects(cleanse_customers(raw), "customer_id")
+    bad_keys = key_rejects(cleanse_customers(raw), "customer_id")
     cols = [*SILVER_CUSTOMER_COLUMNS, FAILED]
     return bad_keys.select(*cols).unionByName(rejected.select(*cols))
 
@@ -140,7 +140,7 @@ def silver_products(raw: DataFrame, specs: DataFrame) -> DataFrame:
 
 def quarantine_products(raw: DataFrame, specs: DataFrame) -> DataFrame:
     _, rejected = split_valid(current_products(raw, specs))
-    bad_keys = _key_rejects(cleanse_products(raw), "product_id")
+    bad_keys = key_rejects(cleanse_products(raw), "product_id")
     cols = [*SILVER_PRODUCT_COLUMNS, FAILED]
     return bad_keys.select(*cols).unionByName(rejected.select(*cols))
 
@@ -172,7 +172,7 @@ def silver_campaigns(raw: DataFrame) -> DataFrame:
 
 def quarantine_campaigns(raw: DataFrame) -> DataFrame:
     _, rejected = split_valid(current_campaigns(raw))
-    bad_keys = _key_rejects(cleanse_campaigns(raw), "campaign_id")
+    bad_keys = key_rejects(cleanse_campaigns(raw), "campaign_id")
     cols = [*SILVER_CAMPAIGN_COLUMNS, FAILED]
     return bad_keys.select(*cols).unionByName(rejected.select(*cols))
 
@@ -268,7 +268,7 @@ def enriched_from_checked(checked: DataFrame) -> DataFrame:
 
 def quarantine_orders_from(raw: DataFrame, checked: DataFrame) -> DataFrame:
     """Raw rows with a missing or malformed key, then invalid current orders."""
-    bad_keys = _key_rejects(cleanse_orders(raw), "order_id").select("order_id", "batch_id", FAILED)
+    bad_keys = key_rejects(cleanse_orders(raw), "order_id").select("order_id", "batch_id", FAILED)
     _, rejected = split_valid(checked)
     return bad_keys.unionByName(rejected.select("order_id", "batch_id", FAILED))
 
@@ -295,7 +295,11 @@ def first_events(raw: DataFrame) -> DataFrame:
 
 def checked_events(raw: DataFrame, customers: DataFrame) -> DataFrame:
     """First arrivals with failed rules and the visitor's attributes."""
-    events = first_events(raw)
+    return check_events(first_events(raw), customers)
+
+
+def check_events(events: DataFrame, customers: DataFrame) -> DataFrame:
+    """Join first arrivals to their visitors and flag rules."""
     cust = customers.select("customer_id", "registration_date", "country", "loyalty_tier",
                             F.lit(True).alias("__known_customer"))
     identified = events.filter(F.col("customer_id").isNotNull()).join(cust, "customer_id", "left")
