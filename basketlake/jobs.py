@@ -10,6 +10,7 @@ return what was written.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,7 @@ from basketlake.plans.layers import ShopLayers
 from basketlake.sources.landed import LANDED_COLUMNS, LOADED_TABLES
 from basketlake.sources.csv_tables import read_csv, write_csv
 from basketlake.sources.order_feed import bind_feed_lines
+from basketlake.sources.raw_csv import land_once
 from basketlake.sources.tables import current_version, publish, publish_and_read, read_table, warehouse
 
 
@@ -347,9 +349,11 @@ def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- order feed
 
 def ingest_order_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Bind the raw feed lines by header name and land them in bronze."""
-    bronze = bind_feed_lines(_layers(spark, root).raw("order_feed_lines"))
-    return _published(spark, bronze, "bronze_orders")
+    """Bind the raw feed lines by header name and append them to bronze; files landed before add nothing."""
+    rows = bind_feed_lines(_layers(spark, root).raw("order_feed_lines"))
+    bronze = f"{warehouse(spark)}/bronze/{hashlib.sha256(root.encode()).hexdigest()[:16]}/orders"
+    land_once(rows, bronze)
+    return spark.read.schema(rows.schema).parquet(bronze)
 
 
 def _merge_feed(spark: SparkSession, root: str):
