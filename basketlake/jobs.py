@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.operators.rules import split_valid
+from basketlake.plans import attribution as AT
+from basketlake.plans import drift as DR
 from basketlake.plans import gold_customers as GC
 from basketlake.plans import gold_sales as GS
 from basketlake.plans import gold_web as GW
@@ -27,9 +29,10 @@ from basketlake.plans import incremental as INC
 from basketlake.plans import medallion as MED
 from basketlake.plans import models as ML
 from basketlake.plans import quality as Q
+from basketlake.plans import reach as R
 from basketlake.plans import silver as S
 from basketlake.plans.layers import ShopLayers
-from basketlake.sources.landed import LANDED_COLUMNS, LOADED_TABLES
+from basketlake.sources.landed import LANDED_COLUMNS, LOADED_TABLES, table_path
 from basketlake.sources.csv_tables import read_csv, write_csv
 from basketlake.sources.order_feed import bind_feed_lines
 from basketlake.sources.raw_csv import land_once
@@ -346,6 +349,34 @@ def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, identities, "customer_identity_map")
 
 
+# --------------------------------------------------------------------------- attribution and reach
+
+def compare_attribution_models(spark: SparkSession, root: str) -> DataFrame:
+    L = _layers(spark, root)
+    return AT.compare_attribution_models(L.campaigns, L.order_campaigns, L.orders, L.events)
+
+
+def attribute_revenue_by_path(spark: SparkSession, root: str) -> DataFrame:
+    L = _layers(spark, root)
+    return AT.attribute_revenue_by_path(L.campaigns, L.orders, L.events)
+
+
+def reach_over_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Reach over 7, 28 and 90 days, from the published daily summaries."""
+    L = _layers(spark, root)
+    return R.reach_over_periods(_published(spark, R.daily_reach(L.events, L.orders), "daily_reach"))
+
+
+def repeat_purchase_curve(spark: SparkSession, root: str) -> DataFrame:
+    return GS.repeat_purchase_curve(_layers(spark, root).orders)
+
+
+def monitor_load_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every load by the published summaries of the loads before it."""
+    tables = {name: spark.read.parquet(table_path(root, name)) for name in DR.WATCHED}
+    return DR.load_drift(_published(spark, DR.load_summaries(tables), "load_summaries"))
+
+
 # --------------------------------------------------------------------------- order feed
 
 def ingest_order_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -531,3 +531,36 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*)::BIGINT AS
 FROM i a JOIN i b ON a.customer_id = b.customer_id AND a.order_date = b.order_date AND a.product_id < b.product_id, m
 GROUP BY 1, 2 HAVING count(*) >= 5
 """)
+
+
+# --------------------------------------------------------------------------- repeat buying over time
+
+def repeat_purchase_curve(orders: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of buyers who ordered again within any number of days.
+
+    Buyers who have not ordered again count only as long as they were
+    observed, so recent buyers do not lower the share (the product-limit
+    estimate).  Only each buyer's first two orders leave a task, and the running
+    figures go over one row per number of days.
+    """
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date", "order_id"))
+    buyers = (orders.select("customer_id", "order_date", "order_id").withColumn("place", place).filter("place <= 2").groupBy("customer_id")
+              .agg(F.min("order_date").alias("first"), F.max("order_date").alias("second"), (F.count("*") == 2).alias("again")))
+    wait = F.datediff(F.when(F.col("again"), F.col("second")).otherwise(F.lit(str(as_of)).cast("date")), "first")
+    waits = buyers.groupBy(wait.alias("days")).agg(F.count("*").alias("left"), F.count_if("again").alias("reordered"))
+    longer = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    risk = waits.withColumn("at_risk", F.sum("left").over(longer)).filter("reordered > 0")
+    shorter = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return risk.select("days", "at_risk", "reordered", (1 - F.product(1 - F.col("reordered") / F.col("at_risk")).over(shorter)).alias("repeat_share"))
+
+
+REPEAT_PURCHASE_CURVE_SQL = with_silver("""
+, b AS (SELECT customer_id, min(order_date) AS f, max(order_date) AS s, count(*) = 2 AS again
+        FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) AS rn FROM silver_orders)
+        WHERE rn <= 2 GROUP BY 1),
+w AS (SELECT (CASE WHEN again THEN s ELSE DATE '2025-12-31' END - f)::INTEGER AS days, count(*) AS n, count(*) FILTER (WHERE again) AS r
+      FROM b GROUP BY 1),
+k AS (SELECT days, sum(n) OVER (ORDER BY days DESC) AS at_risk, r FROM w)
+SELECT days, at_risk::BIGINT AS at_risk, r::BIGINT AS reordered, 1 - product(1 - r / at_risk) OVER (ORDER BY days) AS repeat_share
+FROM k WHERE r > 0
+""")

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from basketlake import jobs
+from basketlake.plans import attribution as AT
 from basketlake.plans import estimates as EST
 from basketlake.plans import gold_customers as GC
 from basketlake.plans import gold_sales as GS
@@ -17,6 +18,7 @@ from basketlake.plans import history as H
 from basketlake.plans import incremental as INC
 from basketlake.plans import medallion as MED
 from basketlake.plans import quality as Q
+from basketlake.plans import reach as R
 from basketlake.plans import silver as S
 from support import assert_same, data_dir, duck
 
@@ -61,6 +63,8 @@ CASES = {
     "ingest_order_feed": INC.INGEST_ORDER_FEED_SQL, "upsert_orders_from_feed": INC.UPSERT_ORDERS_FROM_FEED_SQL,
     "refresh_monthly_revenue": INC.REFRESH_MONTHLY_REVENUE_SQL,
     "sample_customers_stratified": EST.SAMPLE_CUSTOMERS_STRATIFIED_SQL,
+    "compare_attribution_models": AT.COMPARE_ATTRIBUTION_MODELS_SQL, "repeat_purchase_curve": GS.REPEAT_PURCHASE_CURVE_SQL,
+    "reach_over_any_period": R.REACH_OVER_ANY_PERIOD_SQL,  # few enough people to be counted exactly
     "medallion_full_refresh": MED.MEDALLION_FULL_REFRESH_SQL, "sql_analytics": MED.SQL_ANALYTICS_SQL,
 }
 
