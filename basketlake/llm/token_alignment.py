@@ -91,9 +91,9 @@ class Aligned(NamedTuple):
 
     def told(self) -> list[str]:
         """Each word's groups as text."""
-        sides = []
+        sides, numbers = [], [str(k) for k in range(max(self.a.max(initial=0), self.b.max(initial=0)) // 2 + 1)]
         for tokens in (self.a, self.b):
-            names, ends = list(map(str, (tokens >> 1).tolist())), (np.flatnonzero(tokens & 1) + 1).tolist()
+            names, ends = list(map(numbers.__getitem__, (tokens >> 1).tolist())), (np.flatnonzero(tokens & 1) + 1).tolist()
             sides.append([names[i] if j == i + 1 else ",".join(names[i:j]) for i, j in zip([0, *ends], ends)])
         groups = list(map("|".join, zip(*sides)))
         ends = np.cumsum(self.group_counts()).tolist()
@@ -274,6 +274,7 @@ def align_tokens(docs: DataFrame, a_json: str, b_model: bytes, text_col: str = "
     result = T.StructType([texts.schema["kept"], T.StructField("groups", T.StringType()), *[T.StructField(c, T.LongType()) for c in COUNTS]])
 
     def told(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        aligner.cache_clear()  # this worker may have encoded before; the words it met are not needed any more
         kept = from_bytes(chunk.column("kept")[0]).column("kept").combine_chunks()
         lengths, said, *tokens = (unpack(column).view(np.int64) for column in chunk.column("words")[0].as_py())
         words = Aligned(*tokens)
