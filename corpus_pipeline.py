@@ -40,15 +40,18 @@ def known_language_documents(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share."""
-    cleaned = drop_repeated_lines(docs).select(*[F.col(f"`{c}`") for c in docs.columns])
-    return cleaned.withColumn("n_chars", F.char_length("text").cast("long"))
+    """All documents, without the lines that ten or more of them share; ``n_chars`` follows the text."""
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text", others))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType if "n_chars" in docs.columns else "long")}
+    return cleaned.select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates; rows sharing an id stay or go together."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One document of each group of near duplicates, whether or not rows share an id."""
+    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    dropped = near_duplicates(rows.select("__row", "text"), id_col="__row").filter("not kept").select(F.col("doc_id").alias("__row"))
+    return rows.join(dropped.hint("merge"), "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
