@@ -36,8 +36,8 @@ from basketlake.llm.tokens import byte_signs
 
 # Links are counted in this many parts, by token of A.
 PARTS = 64
-CHUNK_BYTES = 4 << 20
-WORDS_TOGETHER = 20_000
+CHUNK_BYTES = 2 << 20
+WORDS_TOGETHER = 4_000
 REMEMBERED = 250_000
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
 OTHER_SPACE = re.compile(r"\s | \s|\A\s|\s\Z")
@@ -119,7 +119,7 @@ class Aligner:
 
     def forget(self) -> None:
         self.numbers = WordNumbers()
-        self.known = Aligned(*[np.zeros(0, np.int64)] * 4)
+        self.known = Aligned(*[np.zeros(0, np.int32)] * 4)
 
     def _a_tokens(self, text: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         encoding = self.a.encode(text, add_special_tokens=False)
@@ -166,8 +166,8 @@ class Aligner:
             found += [self.align(new[k:min(k + WORDS_TOGETHER, stop)]) for k in range(start, stop, WORDS_TOGETHER)]
             found += [self.align([new[stop]])] if stop < len(new) else []
             start = stop + 1
-        self.known = _joined(found)
-        return self.known.take(numbers)
+        self.known = Aligned(*[column.astype(np.int32) for column in _joined(found)])
+        return Aligned(*[column.astype(np.int64) for column in self.known.take(numbers)])
 
 
 def _joined(parts: list[Aligned]) -> Aligned:
@@ -260,6 +260,7 @@ def align_tokens(docs: DataFrame, a_json: str, b_model: bytes, text_col: str = "
                                               pa.array([list(map(pack, columns))], pa.list_(pa.binary())),
                                               pa.array([blocks], pa.list_(pa.struct([("part", pa.int32()), ("block", pa.binary())])))],
                                              names=["chunk", "kept", "words", "blocks"])
+            pa.default_memory_pool().release_unused()
 
     chunks = stored(texts.mapInArrow(encoded, "chunk long, kept binary, words array<binary>, blocks array<struct<part: int, block: binary>>"), "aligned-chunks")
     blocks = chunks.select("chunk", F.explode("blocks").alias("of")).select("of.part", "chunk", "of.block")
