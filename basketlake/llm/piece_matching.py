@@ -23,18 +23,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlake.llm.text_arrays import with_text_columns
-
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Bytes that UTF-8 never uses stand for the space mark, the end of a word and a zero byte.
 SPACE_BYTE, END_BYTE, ZERO_BYTE = b"\xff", b"\xfe", b"\xc0"
 WORD_END = END_BYTE.decode("utf-8", "surrogateescape")
-REMEMBERED = 300_000
+# Characters of words remembered by a worker, of texts encoded together and of words matched
+# at once; a word counts some more, for what it takes besides its characters.
+REMEMBERED_CHARS = 4_000_000
+GROUP_CHARS = 500_000
+MATCHED_CHARS = 250_000
+WORD_CHARS = 8
 PAIR_SLOTS = 1 << 21
-GROUP_CHARS = 1_000_000
-# Words matched at once: every character of theirs has several edges.
-MATCHED_WORDS = 25_000
+# Longer runs without a space are cut where no merge can cross.
+LONG_WORD = 64
 
 
 def _plain(text: str) -> bytes:
@@ -54,6 +56,8 @@ class PieceMatcher:
         if len(self.bytes) < 256 or any(re.search(f"[^{SPACE}]{SPACE}", self.strings[k]) for k in normal):
             raise ValueError("the model must have byte pieces, and no piece may span two words")
         self.scores = {self.strings[k]: self.model.get_score(k) for k in normal}
+        # Characters that stand side by side in some piece; no merge joins any others.
+        self.neighbours = {piece[k:k + 2] for piece in self.scores for k in range(len(piece) - 1)}
         order = sorted(normal, key=lambda k: _plain(self.strings[k]))
         self.pieces = np.array([_plain(self.strings[k]) for k in order])
         self.sizes, self.ids = np.char.str_len(self.pieces), np.array(order)
@@ -62,6 +66,7 @@ class PieceMatcher:
         self.single = {p for p, k in zip(self.pieces.tolist(), order) if len(self.strings[k]) == 1}
         self.slots, self.allowed = np.full(PAIR_SLOTS, -1), np.zeros(PAIR_SLOTS, bool)
         self.words: dict[str, bytes] = {}
+        self.remembered = 0
         self._learn_merges(normal)
 
     def _learn_merges(self, normal: list[int]) -> None:
@@ -214,19 +219,39 @@ class PieceMatcher:
         cuts = (4 * np.searchsorted(places[order], np.append(word_starts, len(text)))).tolist()
         return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
+    def _split(self, text: str) -> list[str]:
+        """Parts of a text that are encoded on their own."""
+        parts = []
+        for word in WORD.findall(self.model.normalize(text)):
+            if len(word) > LONG_WORD:
+                cuts = [k for k in range(1, len(word)) if word[k - 1:k + 1] not in self.neighbours]
+                parts += [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+            else:
+                parts.append(word)
+        return parts
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of texts; words met before are looked up."""
-        split = [WORD.findall(self.model.normalize(text)) for text in texts]
-        fresh = list(set().union(*split) - self.words.keys())
-        if len(self.words) + len(fresh) > REMEMBERED:
+        split = list(map(self._split, texts))
+        if self.remembered > REMEMBERED_CHARS:
             self.words.clear()
-            fresh = list(set().union(*split))
-        for k in range(0, len(fresh), MATCHED_WORDS):
-            part = fresh[k:k + MATCHED_WORDS]
-            self.words.update(zip(part, self.encode_words(part)))
+            self.remembered = 0
+        part, size = [], 0
+        for word in set().union(*split) - self.words.keys():
+            part.append(word)
+            size += len(word) + WORD_CHARS
+            if size >= MATCHED_CHARS:
+                self._remember(part, size)
+                part, size = [], 0
+        self._remember(part, size)
         for words in split:
             yield b"".join(map(self.words.__getitem__, words))
 
+    def _remember(self, words: list[str], size: int) -> None:
+        if words:
+            self.words.update(zip(words, self.encode_words(words)))
+            self.remembered += size
+
 
 class PieceTexts:
     """What every id spells."""
@@ -254,27 +279,47 @@ def piece_matcher(model: bytes) -> PieceMatcher:
     return PieceMatcher(model)
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+def _groups(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts with some characters together (or one longer text), each with the row it starts at."""
+    start, group, size = 0, [], 0
+    for row, text in enumerate(column):
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= GROUP_CHARS:
+            yield start, group
+            start, group, size = row + 1, [], 0
+    if group:
+        yield start, group
+
+
+def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", keep: list[str] | None = None,
+                  decoded_col: str | None = None) -> DataFrame:
     """Add ``piece_ids``, the SentencePiece ids of whole texts.
 
-    A null or empty text has no pieces.  A column of that name is replaced.
+    A null or empty text has no pieces.  ``decoded_col`` names a column for the
+    text that the ids spell, decoded in the same pass.  Columns of those names
+    are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    new = [T.StructField("piece_ids", T.ArrayType(T.IntegerType()))]
+    new += [T.StructField(decoded_col, T.StringType())] if decoded_col else []
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in [f.name for f in new]]
+    schema = T.StructType([*[docs.schema[c] for c in kept], *new])
 
-    def compute(column: pa.Array) -> list:
-        matcher, parts, group, size = piece_matcher(shared.value), [], [], 0
-        for text in column:
-            group.append(text.as_py() or "")
-            size += len(group[-1])
-            if size >= GROUP_CHARS:
-                parts += matcher.encode(group)
-                group, size = [], 0
-        parts += matcher.encode(group)
-        bounds = np.cumsum([0, *map(len, parts)]) // 4
-        ids = pa.array(np.frombuffer(b"".join(parts), np.int32))
-        return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)]
-
-    return with_text_columns(docs, text_col, "piece_ids array<int>", compute, keep)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in _groups(batch.column(len(kept))):
+                parts = list(piece_matcher(shared.value).encode(texts))
+                bounds = np.cumsum([0, *map(len, parts)]) // 4
+                ids = np.frombuffer(b"".join(parts), np.int32)
+                columns = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))]
+                if decoded_col:
+                    spelt = piece_texts(shared.value)
+                    columns.append(pa.array([spelt.decode(ids[a:b].tolist()) for a, b in zip(bounds, bounds[1:])], pa.string()))
+                rows = batch.slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *columns], names=schema.names)
+
+    return docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").alias("__text")).mapInArrow(run, schema)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:

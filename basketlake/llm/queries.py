@@ -15,7 +15,7 @@ from basketlake.llm.line_dedup import drop_repeated_lines
 from basketlake.llm.near_dedup import near_duplicates
 from basketlake.llm.packing import pack_documents
 from basketlake.llm.passage_dedup import drop_repeated_passages
-from basketlake.llm.piece_matching import decode_pieces, encode_pieces
+from basketlake.llm.piece_matching import encode_pieces
 from basketlake.llm.token_alignment import COUNTS, align_tokens
 from basketlake.llm.vector_search import nearest_vectors, whole_numbers
 
@@ -115,10 +115,9 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document, and a digest of the text they decode to."""
     model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
-    encoded = encode_pieces(_documents(spark, root), model, keep=["doc_id"])
-    decoded = decode_pieces(encoded.withColumn("ids", F.col("piece_ids")), model)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), F.col("ids").alias("piece_ids"),
-                          F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = encode_pieces(_documents(spark, root), model, keep=["doc_id"], decoded_col="decoded")
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from basketlake.llm.chat_format import escape, format_conversations, read_conversations, unescape
 from basketlake.llm.packing import cutting_patterns, pack_documents
-from basketlake.llm.piece_matching import decode_pieces, encode_pieces
+from basketlake.llm.piece_matching import PieceMatcher, decode_pieces, encode_pieces
 from basketlake.llm.tokens import TextEncoder
 from basketlake.llm.vector_search import nearest_vectors
 
@@ -50,8 +51,18 @@ def test_sentencepiece_ids_and_round_trip(spark):
     encoded = encode_pieces(docs(spark, TEXTS), model, keep=["doc_id"])
     for row in encoded.collect():
         assert row.piece_ids == want.encode(TEXTS[row.doc_id] or "")
-    for row in decode_pieces(encoded, model).collect():
+    both = encode_pieces(docs(spark, TEXTS), model, decoded_col="text")
+    for row in decode_pieces(encoded, model).collect() + both.collect():
         assert row.text == (TEXTS[row.doc_id] or "").replace("▁", " ")
+    assert encode_pieces(docs(spark, []), model).count() == 0
+
+
+def test_long_texts_without_spaces_encode_like_the_library():
+    model = (FOLDER / "piece_bpe_32k.model").read_bytes()
+    want, draw = sentencepiece.SentencePieceProcessor(model_proto=model), random.Random(5)
+    texts = ["".join(draw.choices(letters, k=30_000)) for letters in ("日本語中文字🎉é", "abcdefghijklmnopqrstuvwxyz0123456789+/", "etaoin", "-=_")]
+    for text, ids in zip(texts, PieceMatcher(model).encode(texts)):
+        assert np.frombuffer(ids, "<i4").tolist() == want.encode(text)
 
 
 def test_packed_sequences_hold_every_token_once(spark, byte_bpe):
