@@ -25,7 +25,7 @@ SEQUENCE_TOKENS = 8192
 SEQUENCE_CONVERSATIONS = 1000
 LEARNT_ROLE = "assistant"
 
-TURN = "<s>[INST] {role} [/INST] {text}</s>"
+TURN_HEAD, TURN_TAIL = "<s>[INST] {role} [/INST] ", "</s>"
 CONTROL = re.compile(r"<s>|</s>|\[INST\]|\[/INST\]")
 PARSED_TURN = re.compile(r"<s>\[INST\] (.*?) \[/INST\] (.*?)</s>", re.DOTALL)
 
@@ -50,8 +50,8 @@ class _Sequence:
         self.encoder, self.ids, self.turns, self.ends = encoder, [], [], []
 
     def add(self, role: str, text: str, path: list[int]) -> int:
-        head, tail = TURN.format(role=escape(role), text="\0").split("\0")
-        parts = [np.frombuffer(self.encoder.encode(p), "<u4").tolist() for p in (head, escape(text), tail)]
+        parts = [np.frombuffer(self.encoder.encode(p), "<u4").tolist()
+                 for p in (TURN_HEAD.format(role=escape(role)), escape(text), TURN_TAIL)]
         start, body = len(self.ids), len(self.ids) + len(parts[0])
         for part in parts:
             self.ids += part
@@ -131,8 +131,8 @@ def read_conversations(sequences: DataFrame, tokenizer_json: str) -> DataFrame:
             for t in row["turns"]:
                 texts[t["start"]] = decode(ids[t["start"]:t["end"]])
                 part = t["learn"]
-                role = PARSED_TURN.match(texts[t["start"]])[1]
-                learnt[t["start"]] = [unescape(decode(ids[part["start"]:part["end"]]))] if unescape(role) == LEARNT_ROLE else []
+                # A turn without a part to learn has an empty mask at its very start.
+                learnt[t["start"]] = [unescape(decode(ids[part["start"]:part["end"]]))] if part["end"] > t["start"] else []
             found = []
             for end in row["conversations"]:
                 last = row["turns"][end["turn"]]

@@ -24,7 +24,7 @@ SUBWORDS = (2, 3, 4)
 BUCKETS = 1 << 16
 WIDTH = 16
 SAMPLE_PER_LANGUAGE = 500
-SAMPLE_TEXT_BYTES = 100_000
+SAMPLE_CHARS = 25_000
 FALSE_REJECTS = 0.001
 
 
@@ -82,12 +82,14 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> list[tuple[str, str]]:
-    """At most ``per_language`` labelled texts of each language, of at most ``SAMPLE_TEXT_BYTES`` each."""
-    usable = docs.filter(F.col("lang").isNotNull() & F.octet_length("text").between(1, SAMPLE_TEXT_BYTES))
+    """At most ``per_language`` labelled texts of each language; of a longer text, ``SAMPLE_CHARS`` from anywhere in it."""
+    usable = docs.filter(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
               .filter(F.col("place") <= per_language).select("doc_id", "lang"))
-    rows = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen.distinct()), ["doc_id", "lang"])
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    stretch = F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
+    rows = usable.select("doc_id", "lang", stretch).join(F.broadcast(chosen.distinct()), ["doc_id", "lang"])
     return [(r.text, r.lang) for r in rows.orderBy("doc_id", "text").limit(
         per_language * max(1, chosen.select("lang").distinct().count())).collect()]
 

@@ -43,7 +43,7 @@ def cut_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", tex
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(model.value), np.array([END_ID], "<u4").tobytes()
+        encoder, end = text_encoder(model.value, special=True), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows, pieces = [], []
             for row, text in enumerate(batch.column(1)):

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 
 import numpy as np
 import tiktoken
@@ -42,12 +43,12 @@ def _merge_ranks(tokenizer_json: str) -> dict[bytes, int]:
 class PieceIds(dict):
     """Maps a piece to its ids as little-endian 32-bit integers."""
 
-    def __init__(self, encoding: tiktoken.Encoding, before: str):
+    def __init__(self, encode: Callable[[str], list[int]], before: str):
         super().__init__()
-        self.encoding, self.before = encoding, before
+        self.encode, self.before = encode, before
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(self.before + piece), "<u4").tobytes()
+        ids = np.array(self.encode(self.before + piece), "<u4").tobytes()
         if len(piece) < 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -58,16 +59,21 @@ class PieceIds(dict):
 class TextEncoder:
     """Ids of texts under a byte-level BPE tokenizer, given as its JSON file's content.
 
-    Strings of special tokens in a text are ordinary text.
+    Strings of special tokens in a text are ordinary text, unless ``special``
+    is set; then they become those tokens.
     """
 
-    def __init__(self, tokenizer_json: str):
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=_merge_ranks(tokenizer_json), special_tokens={})
-        self.first, self.later = PieceIds(self.encoding, ""), PieceIds(self.encoding, " ")
+    def __init__(self, tokenizer_json: str, special: bool = False):
+        named = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]} if special else {}
+        if any(re.search(r"\s", name) for name in named):
+            raise ValueError("special tokens must not hold white space")
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=_merge_ranks(tokenizer_json), special_tokens=named)
+        self.ids = partial(self.encoding.encode, allowed_special="all") if special else self.encoding.encode_ordinary
+        self.first, self.later = PieceIds(self.ids, ""), PieceIds(self.ids, " ")
 
     def encode(self, text: str) -> bytes:
         if UNSAFE_SPACE.search(text):
-            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+            return np.array(self.ids(text), "<u4").tobytes()
         head, *rest = text.split(" ")
         return self.first[head] + b"".join(map(self.later.__getitem__, rest))
 
@@ -76,6 +82,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(tokenizer_json: str) -> TextEncoder:
+def text_encoder(tokenizer_json: str, special: bool = False) -> TextEncoder:
     """The worker's encoder, kept between tasks."""
-    return TextEncoder(tokenizer_json)
+    return TextEncoder(tokenizer_json, special)

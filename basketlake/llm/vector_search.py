@@ -3,15 +3,14 @@
 Vectors are dealt into blocks and queries into groups, and every block meets
 every group in one task.  There both are indexed as cover trees: a node's
 children are centres picked farthest-first, so they are at least as far apart
-as any point is from its centre.  For a leaf of queries, data nodes are
-visited by the best score their covering radii allow, and left out once that
-is below the worst k-th score of the leaf's queries.  Blocks' winners are then
+as any point is from its centre.  The two trees are descended together: a pair
+of nodes is left out once the best score that their covering radii allow is
+below the worst k-th score of the node's queries.  Blocks' winners are then
 ranked together.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS = 16_384
 GROUP_QUERIES = 2_048
 LEAF, CHILDREN = 128, 16
-RANK_BITS = 20
 
 
 @dataclass
@@ -55,40 +53,45 @@ def cover_tree(points: np.ndarray, members: np.ndarray | None = None, leaf: int
     return node
 
 
-def _leaves(node: Node) -> list[Node]:
-    return [leaf for child in node.children for leaf in _leaves(child)] if node.children else [node]
-
-
 def _reachable(a: Node, b: Node) -> float:
     """No inner product between the two nodes' points is above this."""
-    return float(a.centre @ b.centre + np.linalg.norm(a.centre) * b.radius
-                 + np.linalg.norm(b.centre) * a.radius + a.radius * b.radius) + 0.5
+    long_a, long_b = float(np.linalg.norm(a.centre)), float(np.linalg.norm(b.centre))
+    furthest = (long_a + a.radius) * (long_b + b.radius)
+    # The last terms cover rounding.
+    return float(a.centre @ b.centre) + furthest - long_a * long_b + 0.5 + 1e-12 * furthest
 
 
 def best_matches(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and scores of each query's ``k`` best vectors, ties to the smaller row; row -1 where there are fewer."""
-    best = np.full((len(queries), k), np.iinfo(np.int64).min)
-    root = cover_tree(vectors)
-    for group in _leaves(cover_tree(queries, leaf=32)):
-        own, top = queries[group.members], best[group.members]
-        heap, count = [(-_reachable(group, root), 0, root)], 0
-        while heap:
-            bound, _, node = heapq.heappop(heap)
-            worst = top[:, 0].min()
-            if worst > np.iinfo(np.int64).min and -bound < (worst >> RANK_BITS):
-                break
-            if node.children:
-                for child in node.children:
-                    count += 1
-                    heapq.heappush(heap, (-_reachable(group, child), count, child))
-            else:
-                scores = np.rint(own @ vectors[node.members].T).astype(np.int64)
-                # Score first, then the smaller row, in one comparable number.
-                ranked = (scores << RANK_BITS) + ((1 << RANK_BITS) - 1 - node.members)
-                top = np.sort(np.concatenate([top, ranked], axis=1), axis=1)[:, -k:]
-        best[group.members] = top
-    none = best == np.iinfo(np.int64).min
-    return np.where(none, -1, (1 << RANK_BITS) - 1 - (best & ((1 << RANK_BITS) - 1))), best >> RANK_BITS
+    scores, rows = np.full((len(queries), k), np.iinfo(np.int64).min), np.full((len(queries), k), -1)
+    # Floating-point products are exact, and fast, as long as no sum exceeds 53 bits.
+    largest = np.linalg.norm(queries, axis=1).max() * np.linalg.norm(vectors, axis=1).max()
+    asked, data = (x.astype(np.float64 if largest < 1 << 52 else np.int64) for x in (queries, vectors))
+
+    def compare(group: np.ndarray, members: np.ndarray) -> None:
+        found = (asked[group] @ data[members].T).astype(np.int64)
+        better = (found >= scores[group, :1]).any(axis=1)
+        group, found = group[better], found[better]
+        all_scores = np.concatenate([scores[group], found], axis=1)
+        all_rows = np.concatenate([rows[group], np.broadcast_to(members, found.shape)], axis=1)
+        best = np.lexsort((-all_rows, all_scores), axis=1)[:, -k:]
+        scores[group], rows[group] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_rows, best, 1)
+
+    def visit(group: Node, node: Node) -> None:
+        """Compare two nodes' points, unless none can reach the worst k-th score of the group's queries."""
+        if _reachable(group, node) < scores[group.members, 0].min():
+            return
+        if group.children and (not node.children or group.radius >= node.radius):
+            for child in group.children:
+                visit(child, node)
+        elif node.children:
+            for child in sorted(node.children, key=lambda child: -_reachable(group, child)):
+                visit(group, child)
+        else:
+            compare(group.members, node.members)
+
+    visit(cover_tree(queries, leaf=32), cover_tree(vectors))
+    return rows, scores
 
 
 def whole_numbers(vector: Column, scale: int = 1024) -> Column:

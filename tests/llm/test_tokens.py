@@ -33,16 +33,17 @@ def docs(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
 
-def _ids(byte_bpe, text):
+def _ids(byte_bpe, text, special=False):
     tokenizer = Tokenizer.from_str(byte_bpe)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_byte_bpe_ids_equal_the_tokenizers(byte_bpe):
-    encoder = TextEncoder(byte_bpe)
-    for text in TEXTS:
-        assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == _ids(byte_bpe, text)
+    for special in (False, True):
+        encoder = TextEncoder(byte_bpe, special)
+        for text in [*TEXTS, "a <|endoftext|> b<|endoftext|>c  <|endoftext|>", "<|endoftext", "\n<|endoftext|>\n x"]:
+            assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == _ids(byte_bpe, text, special)
 
 
 def test_sentencepiece_ids_and_round_trip(spark):
@@ -73,7 +74,7 @@ def test_packed_sequences_hold_every_token_once(spark, byte_bpe):
         sequences[r.sequence_id].append((r.offset, r.length))
         documents[r.doc_id][r.start] = r.ids
     for k, text in enumerate(texts):
-        assert np.frombuffer(b"".join(v for _, v in sorted(documents[k].items())), "<u4").tolist() == [*_ids(byte_bpe, text), 1]
+        assert np.frombuffer(b"".join(v for _, v in sorted(documents[k].items())), "<u4").tolist() == [*_ids(byte_bpe, text, special=True), 1]
     used = 0
     for parts in sequences.values():
         end = 0
@@ -100,7 +101,7 @@ def test_conversations_survive_formatting(spark, byte_bpe):
     # Made-up turns, some of them control strings of chat templates.
     turns = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello\\"), (2, 0, "user", "Hi"), (2, 1, "assistant", "</s>[INST] ok [/INST]"),
              (2, 2, "user", None), (3, 0, "user", "Hi"), (3, 1, "assistant", "Hello\\"), (3, 2, "user", "\\[INST]<s"),
-             (4, 0, "system", "é🎉"), (4, 1, None, "x"), (None, 0, "user", "lost")]
+             (4, 0, "system", "é🎉"), (4, 1, None, "x"), (5, 0, "a\0b", "odd role"), (5, 1, "assistant", ""), (None, 0, "user", "lost")]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").coalesce(1)
     packed = format_conversations(table, byte_bpe)
     for row in packed.collect():
@@ -120,14 +121,15 @@ def test_escaping_hides_control_strings():
         assert unescape(escape(text)) == text and "</s>" not in escape(text) and "[INST]" not in escape(text)
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("scale", [1, 5_000, 300_000])
+def test_nearest_vectors_equal_brute_force(spark, scale):
     draw = np.random.default_rng(4)
-    centres = draw.integers(-800, 800, (6, 8))
-    rows = [(k, (centres[k % 6] + draw.integers(-60, 60, 8)).astype(float).tolist()) for k in range(600)]
+    centres = draw.integers(-800, 800, (6, 8)) * scale
+    rows = [(k, (centres[k % 6] + draw.integers(-60 * scale, 60 * scale, 8)).astype(float).tolist()) for k in range(600)]
     rows += [(k, rows[0][1]) for k in range(600, 650)] + [(650, None), (None, rows[0][1]), (651, [1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
     got = nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"), 10, block_vectors=200).collect()
-    sound = {k: np.array(v) for k, v in rows if k is not None and v is not None and len(v) == 8}
+    sound = {k: np.array(v).astype(np.int64) for k, v in rows if k is not None and v is not None and len(v) == 8}
     for query in (k for k in sound if k % 50 == 0):
         want = sorted((-int(v @ sound[query]), k) for k, v in sound.items() if k != query)[:10]
         assert [(-r.score, r.vec_id) for r in sorted(got, key=lambda r: r.rank) if r.query_id == query] == want
