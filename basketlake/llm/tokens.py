@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import tiktoken
@@ -43,12 +42,12 @@ def _merge_ranks(tokenizer_json: str) -> dict[bytes, int]:
 class PieceIds(dict):
     """Maps a piece to its ids as little-endian 32-bit integers."""
 
-    def __init__(self, encode: Callable[[str], list[int]], before: str):
+    def __init__(self, encoding: tiktoken.Encoding, before: str):
         super().__init__()
-        self.encode, self.before = encode, before
+        self.encoding, self.before = encoding, before
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encode(self.before + piece), "<u4").tobytes()
+        ids = np.array(self.encoding.encode_ordinary(self.before + piece), "<u4").tobytes()
         if len(piece) < 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -65,15 +64,15 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str, special: bool = False):
         named = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]} if special else {}
-        if any(re.search(r"\s", name) for name in named):
-            raise ValueError("special tokens must not hold white space")
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=_merge_ranks(tokenizer_json), special_tokens=named)
-        self.ids = partial(self.encoding.encode, allowed_special="all") if special else self.encoding.encode_ordinary
-        self.first, self.later = PieceIds(self.ids, ""), PieceIds(self.ids, " ")
+        self.special = list(named)
+        self.first, self.later = PieceIds(self.encoding, ""), PieceIds(self.encoding, " ")
 
     def encode(self, text: str) -> bytes:
+        if any(name in text for name in self.special):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         if UNSAFE_SPACE.search(text):
-            return np.array(self.ids(text), "<u4").tobytes()
+            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
         head, *rest = text.split(" ")
         return self.first[head] + b"".join(map(self.later.__getitem__, rest))
 
