@@ -30,7 +30,10 @@ from basketlake.plans import medallion as MED
 from basketlake.plans import models as ML
 from basketlake.plans import quality as Q
 from basketlake.plans import reach as R
+from basketlake.plans import reconciliation as RC
 from basketlake.plans import silver as S
+from basketlake.plans import spend as SP
+from basketlake.plans import star as ST
 from basketlake.plans.layers import ShopLayers
 from basketlake.sources.landed import LANDED_COLUMNS, LOADED_TABLES, table_path
 from basketlake.sources.csv_tables import read_csv, write_csv
@@ -324,6 +327,10 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     return Q.orphan_references(_raw_tables(spark, root, LOADED_TABLES))
 
 
+def reconcile_landed_rows(spark: SparkSession, root: str) -> DataFrame:
+    return RC.reconcile_landed_rows(_layers(spark, root))
+
+
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     return Q.profile_columns(_raw_tables(spark, root, list(LANDED_COLUMNS)))
 
@@ -349,6 +356,19 @@ def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     return _published(spark, identities, "customer_identity_map")
 
 
+def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the dimensions, the links to campaigns and the sales fact; return the fact."""
+    L = _layers(spark, root)
+    customers = _published(spark, ST.customer_dimension(H.customer_history(L.raw("customers"))), "dim_customer")
+    dates = _published(spark, ST.date_dimension(L.orders), "dim_date")
+    products = _published(spark, L.products, "dim_product")
+    publish(L.campaigns, warehouse(spark), "dim_campaign")
+    publish(L.order_campaigns, warehouse(spark), "sales_campaigns")
+    fact = _published(spark, ST.sales_fact(L.orders, customers), "sales")
+    ST.check_star(fact, L.orders, dates, customers, products)
+    return fact
+
+
 # --------------------------------------------------------------------------- attribution and reach
 
 def compare_attribution_models(spark: SparkSession, root: str) -> DataFrame:
@@ -361,6 +381,15 @@ def attribute_revenue_by_path(spark: SparkSession, root: str) -> DataFrame:
     return AT.attribute_revenue_by_path(L.campaigns, L.orders, L.events)
 
 
+def campaign_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Publish cost and return per campaign and month, and the spend rows set aside."""
+    L = _layers(spark, root)
+    spend = SP.checked_spend(spark.read.parquet(table_path(root, "campaign_spend")), L.campaigns)
+    valid, rejected = split_valid(spend)
+    publish(rejected, warehouse(spark), "quarantine_campaign_spend")
+    return _published(spark, SP.campaign_spend_by_month(valid, L.campaigns, L.order_campaigns, L.orders), "campaign_spend_by_month")
+
+
 def reach_over_any_period(spark: SparkSession, root: str) -> DataFrame:
     """Reach over 7, 28 and 90 days, from the published daily summaries."""
     L = _layers(spark, root)

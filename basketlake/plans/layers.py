@@ -29,17 +29,18 @@ from basketlake.sources.landed import LANDED_COLUMNS, read_landed, table_path
 _SHARED: dict[tuple[int, str, str], "ShopLayers"] = {}
 
 
-def _landed_files(spark: SparkSession, root: str) -> frozenset[tuple[str, int, int]]:
-    """Path, size and modification time of every landed file."""
+def _landed_state(spark: SparkSession, root: str) -> frozenset[tuple[str, int, int, int]]:
+    """Size, number of files and time of the last change of every landed table.
+
+    The storage adds up a whole table in one call, however many files it has.
+    """
     found = []
     for name in LANDED_COLUMNS:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(path):
-            files = fs.listFiles(path, True)
-            while files.hasNext():
-                file = files.next()
-                found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+            total = fs.getContentSummary(path)
+            found.append((name, total.getLength(), total.getFileCount(), fs.getFileStatus(path).getModificationTime()))
     return frozenset(found)
 
 
@@ -52,12 +53,12 @@ class ShopLayers:
         self.as_of = as_of
         self._persist = persist
         self._kept: list[DataFrame] = []
-        self.files: frozenset = frozenset()
+        self.landed: frozenset = frozenset()
 
     @property
     def fingerprint(self) -> str:
         """A name for the state of the landed files that these layers were built from."""
-        return hashlib.sha256(repr((self.root, str(self.as_of), sorted(self.files))).encode()).hexdigest()[:16]
+        return hashlib.sha256(repr((self.root, str(self.as_of), sorted(self.landed))).encode()).hexdigest()[:16]
 
     def release(self) -> None:
         """Drop the persisted tables."""
@@ -67,13 +68,13 @@ class ShopLayers:
 
     @classmethod
     def shared(cls, spark: SparkSession, root: str, as_of: dt.date | str = S.DEFAULT_AS_OF) -> "ShopLayers":
-        key, files = (id(spark), root, str(as_of)), _landed_files(spark, root)
+        key, landed = (id(spark), root, str(as_of)), _landed_state(spark, root)
         layers = _SHARED.get(key)
-        if layers is None or layers.spark is not spark or layers.files != files:
+        if layers is None or layers.spark is not spark or layers.landed != landed:
             if layers is not None and layers.spark is spark:
                 layers.release()
             layers = cls(spark, root, as_of, persist=True)
-            layers.files = files
+            layers.landed = landed
             _SHARED[key] = layers
         return layers
 

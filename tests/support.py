@@ -10,7 +10,7 @@ import os
 import duckdb
 
 LANDED = ["category_specs", "customers", "products", "campaigns", "retail_orders", "order_campaigns",
-          "website_events", "order_feed_lines"]
+          "website_events", "order_feed_lines", "campaign_spend"]
 
 
 def data_dir(scale: str) -> str:

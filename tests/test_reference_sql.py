@@ -19,7 +19,10 @@ from basketlake.plans import incremental as INC
 from basketlake.plans import medallion as MED
 from basketlake.plans import quality as Q
 from basketlake.plans import reach as R
+from basketlake.plans import reconciliation as RC
 from basketlake.plans import silver as S
+from basketlake.plans import spend as SP
+from basketlake.plans import star as ST
 from support import assert_same, data_dir, duck
 
 CASES = {
@@ -65,6 +68,8 @@ CASES = {
     "sample_customers_stratified": EST.SAMPLE_CUSTOMERS_STRATIFIED_SQL,
     "compare_attribution_models": AT.COMPARE_ATTRIBUTION_MODELS_SQL, "repeat_purchase_curve": GS.REPEAT_PURCHASE_CURVE_SQL,
     "reach_over_any_period": R.REACH_OVER_ANY_PERIOD_SQL,  # few enough people to be counted exactly
+    "reconcile_landed_rows": RC.RECONCILE_LANDED_ROWS_SQL, "build_star_schema": ST.BUILD_STAR_SCHEMA_SQL,
+    "campaign_spend_by_month": SP.CAMPAIGN_SPEND_BY_MONTH_SQL,
     "medallion_full_refresh": MED.MEDALLION_FULL_REFRESH_SQL, "sql_analytics": MED.SQL_ANALYTICS_SQL,
 }
 
