@@ -19,7 +19,8 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -123,18 +124,18 @@ class Aligner:
 
     def _a_tokens(self, text: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         encoding = self.a.encode(text, add_special_tokens=False)
-        ids, spans = np.array(encoding.ids), np.array(encoding.offsets)
+        ids = np.array(encoding.ids)
+        spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int64, 2 * len(ids)).reshape(-1, 2)
         at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
         shared = np.append(spans[1:, 0] < spans[:-1, 1], False)
         return ids, np.where(shared, np.cumsum(self.a_sizes[ids]), at[spans[:, 1]])
 
     def _b_tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        pieces = self.b.encode(text, return_type="proto").pieces
-        found = np.array([(p.id, p.begin, p.end) for p in pieces])
-        ids = found[:, 0]
+        pieces = list(self.b.encode(text, return_type="proto").pieces)
+        ids, ends = (np.fromiter(map(attrgetter(name), pieces), np.int64, len(pieces)) for name in ("id", "end"))
+        # A span starts where the one before it ends; tokens that share a character leave all but one span empty.
         # Spans count from the text's first byte; the tokens also hold the space put before it.
-        shared = np.append(found[1:, 1] < found[:-1, 2], False) | (found[:, 1] == found[:, 2])
-        return ids, np.where(shared, np.cumsum(self.b_sizes[ids]), found[:, 2] + 1)
+        return ids, np.where(np.diff(ends, prepend=0) == 0, np.cumsum(self.b_sizes[ids]), ends + 1)
 
     def align(self, words: list[str]) -> Aligned:
         text = " ".join(words)
