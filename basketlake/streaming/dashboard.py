@@ -1,24 +1,19 @@
 """The monthly KPI dashboard, kept current from the order and event streams.
 
-Spark's state store holds, for every order, the version that counts now, and
-for every event that it has arrived.  When a later version replaces an order,
-the stream takes back what the earlier one had added and adds the new one's
-share.  What comes out of the state are such changes per month and customer.
-Each micro-batch adds them to the monthly totals of customers and renews the
-dashboard rows of the months concerned, all in one snapshot that also names
-the micro-batch, so a repeated one changes nothing.
+Spark's state store holds the versions of every order and event, and tells
+which ones start or cease to count (see ``version_changes``).  When a later
+version replaces an order, the stream takes back what the earlier one had added
+and adds the new one's share.  Each micro-batch adds such changes to the monthly
+totals of customers and renews the dashboard rows of the months concerned, all
+in one snapshot that also names the micro-batch, so a repeated one changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from basketlake.functions.cleansing import well_formed_key
 from basketlake.functions.money import AMOUNT, amount_sum, cents_ratio, ratio, zero_amount
@@ -30,73 +25,32 @@ from basketlake.sources.snapshots import Snapshot
 from basketlake.streaming.events import EVENT_SCHEMA
 from basketlake.streaming.orders import RAW_ORDER_SCHEMA
 from basketlake.streaming.runner import load_stream
+from basketlake.streaming.version_changes import earliest, latest, use_state_store, version_changes
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-VERSION = "load long, landed long, tie string, month date, customer_id string, revenue decimal(18,2), counts boolean"
-CHANGE = "month date, customer_id string, orders long, revenue decimal(18,2), visits long"
 DASHBOARD = ["month", "order_count", "revenue", "average_order_value", "repeat_rate", "visitors", "conversion_rate", "new_customers"]
+ORDER = ["customer_id", "product_id", "order_date", "quantity", "unit_price", "discount"]
+EVENT = ["customer_id", "page", "event_time"]
 
 
-def _sortable(*columns: Column) -> Column:
-    """Text that sorts like the columns, nulls first: strings as they are, whole numbers of a fixed width."""
-    return F.concat_ws("\0", *[F.coalesce(F.concat(F.lit("1"), c), F.lit("0")) for c in columns])
+def order_and_event_versions(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """All landed orders and events, each with the columns that tell its versions apart."""
+    o = cleanse_orders(orders).filter(well_formed_key("order_id", "O")).select(
+        F.lit("order").alias("kind"), F.col("order_id").alias("id"), *latest(), *ORDER)
+    e = cleanse_events(events).select(F.lit("event").alias("kind"), F.col("event_id").alias("id"), *earliest(), *EVENT)
+    return o.unionByName(e, allowMissingColumns=True)
 
 
-def _number(column: Column) -> Column:
-    return F.format_string("%020d", column.cast("long") + F.lit(10 ** 18))
-
-
-def order_versions(raw: DataFrame, customers: DataFrame, products: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """All order rows with the month, customer and revenue that each counts for if it is the current one."""
-    orders = cleanse_orders(raw).filter(well_formed_key("order_id", "O"))
-    tie = _sortable(F.col("customer_id"), F.col("product_id"), _number(F.unix_date("order_date")), _number(F.col("quantity")),
-                    _number(F.col("unit_price") * 100), _number(F.col("discount") * 100))
-    orders = orders.withColumn("tie", tie)
-    return check_orders(orders, customers, products, as_of).select(
-        F.lit("order").alias("kind"), F.col("order_id").alias("id"), F.col("batch_id").cast("long").alias("load"),
-        F.unix_micros("loaded_at").alias("landed"), "tie", month_of().alias("month"), "customer_id",
-        F.col("revenue").cast(AMOUNT).alias("revenue"), (F.size(FAILED) == 0).alias("counts"))
-
-
-def event_arrivals(raw: DataFrame, customers: DataFrame) -> DataFrame:
-    """All event rows with the visitor and month that each counts for if it is the first."""
-    events = cleanse_events(raw)
-    events = events.withColumns({"tie": _sortable(F.col("customer_id"), F.col("page"), _number(F.unix_micros("event_time"))),
-                                 "page": clean_page(F.col("page"))})
-    return check_events(events, customers).select(
-        F.lit("event").alias("kind"), F.col("event_id").alias("id"), F.col("batch_id").cast("long").alias("load"),
-        F.unix_micros("loaded_at").alias("landed"), "tie", F.trunc(F.to_date("event_time"), "month").alias("month"), "customer_id",
-        F.lit(None).cast(AMOUNT).alias("revenue"), ((F.size(FAILED) == 0) & F.col("customer_id").isNotNull()).alias("counts"))
-
-
-class CurrentVersion(StatefulProcessor):
-    """Keeps the version of an order or event that counts, and tells how a new one changes the totals."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState("current", VERSION)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        old = tuple(self.current.get()) if self.current.exists() else None
-        found = [tuple(r) for part in rows for r in part.drop(columns=["kind", "id"]).astype(object).itertuples(index=False)]
-        if key[0] == "order":  # highest load, then latest landed, then smallest in the other columns
-            found = sorted(found, key=lambda v: v[2])
-            new = max([*([old] if old else []), *found], key=lambda v: (v[0], v[1]))
-        else:  # first arrival
-            new = min([*([old] if old else []), *found], key=lambda v: v[:3])
-        if new == old:
-            return
-        self.current.update(new)
-        changes = [self.share(key[0], v, sign) for v, sign in ((old, -1), (new, 1)) if v is not None and v[6]]
-        if changes:
-            yield pd.DataFrame(changes, columns=["month", "customer_id", "orders", "revenue", "visits"])
-
-    @staticmethod
-    def share(kind: str, version: tuple, sign: int) -> tuple:
-        month, customer, revenue = version[3:6]
-        return (month, customer, sign, sign * revenue, 0) if kind == "order" else (month, customer, 0, Decimal(0), sign)
-
-    def close(self) -> None:
-        pass
+def customer_month_changes(changes: DataFrame, customers: DataFrame, products: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """What valid orders and visits that start or cease to count add to each customer's months."""
+    orders = check_orders(changes.filter("kind = 'order'").select("sign", *ORDER), customers, products, as_of)
+    events = changes.filter("kind = 'event'").select("sign", *EVENT).withColumn("page", clean_page(F.col("page")))
+    valid, sign = F.size(FAILED) == 0, F.col("sign").cast("long")
+    bought = orders.filter(valid).select(month_of().alias("month"), "customer_id", sign.alias("orders"),
+                                         (F.col("revenue") * F.col("sign")).cast(AMOUNT).alias("revenue"), F.lit(0).cast("long").alias("visits"))
+    came = check_events(events, customers).filter(valid & F.col("customer_id").isNotNull()).select(
+        F.trunc(F.to_date("event_time"), "month").alias("month"), "customer_id", F.lit(0).cast("long").alias("orders"),
+        zero_amount().alias("revenue"), sign.alias("visits"))
+    return bought.unionByName(came)
 
 
 def dashboard_rows(totals: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -119,10 +73,9 @@ def kpi_dashboard_stream(spark: SparkSession, orders: str, events: str, out: str
     ``customers`` and ``products`` are the silver tables.  State and progress
     are kept below ``checkpoint``, the dashboard and the totals below ``out``.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    versions = order_versions(load_stream(spark, orders, RAW_ORDER_SCHEMA, loads_per_trigger), customers, products, as_of)
-    arrivals = event_arrivals(load_stream(spark, events, EVENT_SCHEMA, loads_per_trigger), customers)
-    changes = versions.unionByName(arrivals).groupBy("kind", "id").transformWithStateInPandas(CurrentVersion(), CHANGE, "Append", "None")
+    use_state_store(spark)
+    versions = order_and_event_versions(load_stream(spark, orders, RAW_ORDER_SCHEMA, loads_per_trigger),
+                                        load_stream(spark, events, EVENT_SCHEMA, loads_per_trigger))
     registrations = customers.groupBy(F.trunc("registration_date", "month").alias("month")).agg(F.count("*").alias("new_customers"))
 
     def add(batch: DataFrame, epoch: int) -> None:
@@ -130,8 +83,10 @@ def kpi_dashboard_stream(spark: SparkSession, orders: str, events: str, out: str
         if tables.taken.get("micro-batch", -1) >= epoch:
             return
         sums = [F.sum("orders").alias("orders"), amount_sum(F.col("revenue")).alias("revenue"), F.sum("visits").alias("visits")]
-        tables.replace("changes", batch.groupBy("month", "customer_id").agg(*sums))
-        changed = tables.read("changes", batch)
+        tables.replace("versions", batch)  # written once, as every reading of the batch would repeat the work on the state
+        changes = customer_month_changes(tables.read("versions", batch), customers, products, as_of).groupBy("month", "customer_id").agg(*sums)
+        tables.replace("changes", changes)
+        changed = tables.read("changes", changes)
         months = [r.month for r in changed.select("month").distinct().collect()]
         names = [str(m) for m in months]
         totals = (tables.read("customer_months", changed, names).unionByName(changed).groupBy("month", "customer_id").agg(*sums)
@@ -145,7 +100,7 @@ def kpi_dashboard_stream(spark: SparkSession, orders: str, events: str, out: str
         tables.taken["micro-batch"] = epoch
         tables.complete()
 
-    query = (changes.writeStream.queryName("kpi_dashboard").outputMode("append").option("checkpointLocation", checkpoint)
+    query = (version_changes(versions, ["kind", "id"]).writeStream.queryName("kpi_dashboard").outputMode("update").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).foreachBatch(add).start())
     query.awaitTermination()
 
