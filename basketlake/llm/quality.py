@@ -3,10 +3,10 @@
 Each text is described by shares of character classes, word shapes and
 repetition.  A Bradley-Terry model learns from pairs of a good and a bad text:
 the chance that the good one wins is the logistic function of the difference
-of their scores, and scores are linear in the features.  The score quantile
-that matches the share of good labels becomes the threshold, so a quality of
-0.5 or more means "good".  The model learns from a bounded sample, but the
-share is that of all labelled documents.
+of their scores, and scores are linear in the features.  Every labelled text
+meets several texts of the other label.  The score quantile that matches the
+share of good labels becomes the threshold, so a quality of 0.5 or more means
+"good".
 """
 
 from __future__ import annotations
@@ -15,14 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.llm.shared_tables import stored
 from basketlake.llm.text_arrays import shingle_set, slices, sums, with_text_columns, word_codes, word_hashes
+from basketlake.operators.sampling import pick_parents
 
-SAMPLE_PER_LABEL = 3000
-PAIRS = 40_000
+# Texts of the other label that each labelled text is compared with.
+MEETINGS = 4
 
 CLASSES = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", ".,", "!?", "#$%&*@^~|<>{}[]_=+/\\"]
 FEATURES = len(CLASSES) + 6
@@ -74,60 +77,66 @@ def _clear_labels(labels: DataFrame) -> DataFrame:
             .filter("quality = other").select("doc_id", "quality"))
 
 
-def labelled_features(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> tuple[np.ndarray, np.ndarray]:
-    """Features and 0/1 labels of at most ``per_label`` documents of each label.
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, quality, features`` of all labelled documents.
 
     Null labels, and ids with contradicting labels, are left out.
     """
-    clear = _clear_labels(labels)
-    halves = [clear.filter(F.col("quality") == value).orderBy(F.xxhash64("doc_id")).limit(per_label) for value in (0, 1)]
-    chosen = docs.select("doc_id", "text").join(F.broadcast(halves[0].union(halves[1])), "doc_id").dropDuplicates(["doc_id"])
-
     def compute(column: pa.Array) -> list:
         rows = [r.astype(np.float64) for _, text, offsets in slices(column) for r in features(text, offsets)]
         return [pa.array(rows, pa.list_(pa.float64()))]
 
-    rows = with_text_columns(chosen, "text", "features array<double>", compute, ["doc_id", "quality"]).orderBy("doc_id").collect()
-    return np.array([r.features for r in rows]).reshape(-1, FEATURES), np.array([r.quality for r in rows], int)
+    # Features are joined, not texts, and merged at every size: both sides grow with the documents.
+    described = with_text_columns(docs, "text", "features array<double>", compute, ["doc_id"])
+    return (described.join(_clear_labels(labels).hint("merge"), "doc_id").groupBy("doc_id", "quality")
+            .agg(F.min("features").alias("features")))
 
 
-def learn(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
-    """The model of a sample of labelled documents, with the threshold that suits all of them."""
-    # A merge join at every size: both sides grow with the documents.
-    known = stored(_clear_labels(labels).join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi"), "known-labels")
-    counts = {r.quality: r.n for r in known.groupBy("quality").agg(F.count("*").alias("n")).collect()}
-    return train(*labelled_features(docs, known, per_label), totals=(counts.get(0, 0), counts.get(1, 0)))
+def learn(docs: DataFrame, labels: DataFrame, meetings: int = MEETINGS) -> QualityModel:
+    """The model of all labelled documents."""
+    return train(stored(labelled_features(docs, labels), "labelled-features"), meetings)
 
 
-def train(rows: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, seed: int = 5,
-          totals: tuple[int, int] | None = None) -> QualityModel:
-    """Fit on ``pairs`` random (good, bad) pairs by gradient descent on the logistic loss.
+def _meet(texts: DataFrame, others: DataFrame, meetings: int) -> DataFrame:
+    """Each of ``texts`` with ``meetings`` evenly drawn ``others``."""
+    drawn = (texts.select("doc_id", "scaled", F.explode(F.sequence(F.lit(1), F.lit(meetings))).alias("meeting"))
+             .withColumn("draw", F.xxhash64("doc_id", "meeting")))
+    return pick_parents(drawn, "draw", others.select(F.col("doc_id").alias("other_id"), F.col("scaled").alias("other")), "other_id", ["other"])
 
-    ``totals`` counts the bad and the good documents that ``rows`` stand for
-    (default: the rows themselves).
-    """
-    good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    if not len(good) or not len(bad):
-        fixed = 1.0 if len(good) or not len(labels) else -1.0
+
+def train(known: DataFrame, meetings: int = MEETINGS) -> QualityModel:
+    """Fit logistic regression on the differences of (good, bad) pairs; every row of ``known`` is in some."""
+    places = range(FEATURES)
+    sums_by_label = known.groupBy("quality").agg(
+        F.count("*").alias("n"), F.array(*[F.avg(F.col("features")[k]) for k in places]).alias("mean"),
+        F.array(*[F.stddev_pop(F.col("features")[k]) for k in places]).alias("deviation")).collect()
+    found = {r.quality: r for r in sums_by_label}
+    if len(found) < 2:
+        fixed = -1.0 if 0 in found else 1.0
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), -fixed)
-    centre, spread = rows[good].mean(axis=0), rows[good].std(axis=0) + 0.01
-    scaled = np.clip((rows - centre) / spread, -8, 8)
-    draw = np.random.default_rng(seed)
-    gaps = scaled[draw.choice(good, pairs)] - scaled[draw.choice(bad, pairs)]
-    weights, speed = np.zeros(FEATURES), np.zeros(FEATURES)
-    for _ in range(400):
-        losing = 1 / (1 + np.exp(np.clip(gaps @ weights, -30, 30)))
-        speed = 0.9 * speed + 0.02 * ((losing @ gaps) / pairs - 0.002 * weights)
-        weights = weights + speed
-    model = QualityModel(centre, spread, weights)
-    scores = model.scores(rows)
-    n_bad, n_good = totals or (len(bad), len(good))
-    stand_for = np.where(labels == 1, n_good / len(good), n_bad / len(bad))
-    order = np.argsort(scores)
-    cut = min(int(np.searchsorted(np.cumsum(stand_for[order]), n_bad * (1 - 1e-9))), len(order) - 2)
-    threshold = scores[order[cut:cut + 2]].mean()
-    deviation = np.sqrt(np.average((scores - np.average(scores, weights=stand_for)) ** 2, weights=stand_for))
-    return QualityModel(centre, spread, weights, float(threshold), float(max(deviation / 4, 1e-6)))
+    centre, spread = np.array(found[1].mean), np.array(found[1].deviation) + 0.01
+
+    def scaled(k: int) -> Column:
+        return F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (F.col("features")[k] - float(centre[k])) / float(spread[k])))
+
+    rows = known.select("doc_id", "quality", F.array(*[scaled(k) for k in places]).alias("scaled"))
+    good, bad = rows.filter("quality = 1"), rows.filter("quality = 0")
+    pairs = []
+    for texts, others, sign in ((good, bad, 1), (bad, good, -1)):
+        met = _meet(texts, others, meetings)
+        # Half of the differences are turned round, so that both outcomes occur.
+        side = (2 * F.pmod(F.xxhash64("draw"), F.lit(2)) - 1).cast("double")
+        gap = F.zip_with("scaled", "other", lambda a, b: (a - b) * sign)
+        pairs.append(met.select(((side + 1) / 2).alias("label"), array_to_vector(F.transform(gap, lambda g: g * side)).alias("features")))
+    fitted = LogisticRegression(fitIntercept=False, standardization=False, regParam=0.002).fit(pairs[0].unionByName(pairs[1]))
+    weights = fitted.coefficients.toArray()
+
+    score = sum((F.col("scaled")[k] * float(weights[k]) for k in places), F.lit(0.0))
+    n_bad, n = found[0].n, found[0].n + found[1].n
+    # The scores on both sides of the cut, at most a millionth of all rows away from it.
+    cut = F.percentile_approx("score", [(n_bad - 0.5) / n, (n_bad + 0.5) / n], 1_000_000)
+    seen = rows.select(score.alias("score")).agg(cut.alias("cut"), F.stddev_pop("score").alias("deviation")).first()
+    return QualityModel(centre, spread, weights, float(np.mean(seen.cut)), float(max(seen.deviation / 4, 1e-6)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

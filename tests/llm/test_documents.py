@@ -149,15 +149,22 @@ def test_languages_with_only_long_texts_are_learnt(spark):
 def test_quality_of_unseen_texts(spark):
     good, bad = _sentences("abcdeeilmnort", 200, 3), [re.sub(" ", "### ", t) for t in _sentences("abcdeeilmnort", 60, 4)]
     labels = spark.createDataFrame([(k, int(k < 200)) for k in range(260)] + [(0, 0), (None, 1), (5, None)], "doc_id long, quality int")
-    rows, known = quality.labelled_features(table(spark, good + bad), labels)
-    assert len(rows) == 259  # one id has contradicting labels
-    model = quality.train(rows, known)
+    known = quality.labelled_features(table(spark, good + bad), labels)
+    assert known.count() == 259  # one id has contradicting labels
+    model = quality.train(known)
     unseen = _sentences("abcdeeilmnort", 50, 5) + [re.sub(" ", "$$$ ", t) for t in _sentences("abcdeeilmnort", 50, 6)] + [None, ""]
     got = sorted(quality.score_quality(table(spark, unseen), model).collect())
     assert np.mean([r.predicted == (k < 50) for k, r in enumerate(got[:100])]) > 0.95
     assert got[100].score == got[101].score and all(0 <= r.score <= 1 for r in got)
 
 
+def test_quality_learns_from_every_label(spark):
+    good, bad = _sentences("abcdeeilmnort", 3300, 11), _sentences("abcdeeilmnort", 40, 12)
+    labels = spark.createDataFrame([(k, int(k < 3300)) for k in range(3340)], "doc_id long, quality int")
+    known = quality.labelled_features(table(spark, good + bad), labels)
+    assert {r.quality: r["count"] for r in known.groupBy("quality").count().collect()} == {0: 40, 1: 3300}
+
+
 def test_quality_threshold_follows_all_labels_not_the_sample(spark):
     draw = random.Random(9)
     texts = [re.sub(" ", lambda m: draw.choice([" ", " ", "# "] if k < 240 else [" ", "# "]), t)
