@@ -23,26 +23,25 @@ from basketlake.plans.gold_sales import month_of
 from basketlake.plans.silver import DEFAULT_AS_OF, check_events, check_orders, cleanse_events, cleanse_orders
 from basketlake.sources.snapshots import Snapshot
 from basketlake.streaming.events import EVENT_SCHEMA
-from basketlake.streaming.orders import RAW_ORDER_SCHEMA
+from basketlake.streaming.orders import ORDER_FIELDS, RAW_ORDER_SCHEMA
 from basketlake.streaming.runner import load_stream
 from basketlake.streaming.version_changes import earliest, latest, use_state_store, version_changes
 
 DASHBOARD = ["month", "order_count", "revenue", "average_order_value", "repeat_rate", "visitors", "conversion_rate", "new_customers"]
-ORDER = ["customer_id", "product_id", "order_date", "quantity", "unit_price", "discount"]
 EVENT = ["customer_id", "page", "event_time"]
 
 
 def order_and_event_versions(orders: DataFrame, events: DataFrame) -> DataFrame:
     """All landed orders and events, each with the columns that tell its versions apart."""
     o = cleanse_orders(orders).filter(well_formed_key("order_id", "O")).select(
-        F.lit("order").alias("kind"), F.col("order_id").alias("id"), *latest(), *ORDER)
+        F.lit("order").alias("kind"), F.col("order_id").alias("id"), *latest(), *ORDER_FIELDS)
     e = cleanse_events(events).select(F.lit("event").alias("kind"), F.col("event_id").alias("id"), *earliest(), *EVENT)
     return o.unionByName(e, allowMissingColumns=True)
 
 
 def customer_month_changes(changes: DataFrame, customers: DataFrame, products: DataFrame, as_of: dt.date | str) -> DataFrame:
     """What valid orders and visits that start or cease to count add to each customer's months."""
-    orders = check_orders(changes.filter("kind = 'order'").select("sign", *ORDER), customers, products, as_of)
+    orders = check_orders(changes.filter("kind = 'order'").select("sign", *ORDER_FIELDS), customers, products, as_of)
     events = changes.filter("kind = 'event'").select("sign", *EVENT).withColumn("page", clean_page(F.col("page")))
     valid, sign = F.size(FAILED) == 0, F.col("sign").cast("long")
     bought = orders.filter(valid).select(month_of().alias("month"), "customer_id", sign.alias("orders"),

@@ -6,11 +6,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import time
+from decimal import Decimal
 
 from pyspark.sql import functions as F
+from shop_fixture import land
 
+from basketlake.plans.layers import ShopLayers
 from basketlake.streaming import events as EV
 from basketlake.streaming import orders as OR
+from basketlake.streaming.runner import read_epochs
 
 T0 = dt.datetime(2024, 1, 1, 8, 0)
 
@@ -121,3 +125,25 @@ def test_windows_close_at_the_watermark_wherever_the_driver_is(spark, tmp_path,
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_daily_revenue_reads_earlier_days_not_earlier_orders(spark, tmp_path, monkeypatch):
+    # Made-up orders: 40 on one day; then one moves to the next day, and one becomes invalid.
+    day, price = dt.date(2024, 1, 5), Decimal("10.00")
+    first = [(f"O{k:06d}", "C000001", "P000001", day, 1, price, Decimal("0.00"), 1, T0) for k in range(40)]
+    moved = [(*first[0][:3], day + dt.timedelta(days=1), 2, *first[0][5:7], 2, T0), (*first[1][:4], 9, *first[1][5:7], 2, T0)]
+    root = land(spark, str(tmp_path / "shop"))
+    layers, read = ShopLayers(spark, root), []
+
+    def counted(*args, **kwargs):
+        rows = read_epochs(*args, **kwargs)
+        read.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(OR, "read_epochs", counted)
+    for rows in (first, moved):
+        spark.createDataFrame(rows, OR.RAW_ORDER_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        OR.revenue_by_day_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck"), layers.customers, layers.products)
+    assert max(read) == 1
+    got = sorted(tuple(r) for r in OR.read_revenue_by_day(spark, str(tmp_path / "out")).collect())
+    assert got == [(day, 38, 38, Decimal("380.00")), (day + dt.timedelta(days=1), 1, 2, Decimal("20.00"))]
