@@ -9,6 +9,8 @@ import os
 import pytest
 
 from basketlake import jobs
+from basketlake.operators.rules import FAILED
+from basketlake.plans import silver as S
 from support import data_dir
 
 # Jobs whose result is computed by the plan returned (not read back from a
@@ -53,3 +55,18 @@ def test_plan_has_no_cartesian_product_or_row_python(spark, root, name):
             if "Exchange SinglePartition" in line:
                 above = " ".join(lines[max(0, i - 3):i])
                 assert "Window [" not in above, f"{name} sorts a window in one partition"
+
+
+def test_events_are_read_once_to_be_checked(spark, scratch):
+    rows = [("E000001", "C000001", "/cart", "2025-03-01 10:00:00"), ("E000002", None, "/cart", "2025-03-01 10:00:00"),
+            ("E000003", "C000009", "/", "2025-03-01 11:00:00"), ("E000004", "C000001", "/", "2024-12-31 11:00:00")]
+    events = spark.createDataFrame(rows, "event_id string, customer_id string, page string, event_time string").selectExpr(
+        "event_id", "customer_id", "page", "cast(event_time as timestamp) event_time", "1 batch_id", "timestamp'2025-03-02' loaded_at")
+    events.write.parquet(f"{scratch}/events")
+    customers = spark.createDataFrame([("C000001", "Belgium", "Gold")], "customer_id string, country string, loyalty_tier string").selectExpr(
+        "*", "date'2025-01-01' registration_date")
+    checked = S.checked_events(spark.read.parquet(f"{scratch}/events"), customers)
+    assert {r.event_id: (r.country, r[FAILED]) for r in checked.collect()} == {
+        "E000001": ("Belgium", []), "E000002": (None, []), "E000003": (None, ["before_registration", "unknown_customer"]),
+        "E000004": ("Belgium", ["before_registration"])}
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
