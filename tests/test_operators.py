@@ -43,6 +43,12 @@ def test_versions_pick_latest_and_first(spark):
     assert {r["k"]: r["v"] for r in first_arrival(df, "k").collect()} == {"K1": "a", "K2": "d"}
 
 
+def test_versions_are_sorted_once_after_the_shuffle(spark):
+    rows = spark.range(9).selectExpr("concat('K', id % 3) k", "id v", "1 batch_id", "timestamp'2025-01-01' loaded_at")
+    plan = latest_version(rows, "k")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "WindowGroupLimit" not in plan
+
+
 def _brute_sessions(events, gap):
     out = {}
     for user in {u for u, _, _ in events}:
