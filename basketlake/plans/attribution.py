@@ -32,26 +32,29 @@ def compare_attribution_models(campaigns: DataFrame, order_campaigns: DataFrame,
     """Revenue per campaign by first, last and every touch before an order, beside the recorded revenue.
 
     A touch counts for the orders that its customer places on its day or up to
-    ``lookback_days`` later.  Days are cut into periods of that length, so an
-    order meets only the touches of the two periods that it looks back on.
+    ``lookback_days`` later.  Orders of one day share their touches, so each
+    customer has at most two rows a day, one of touches and one of revenue:
+    orders and touches never meet pair by pair, however many an account has.
     """
-    length = lookback_days + 1
-
-    def period(day: F.Column) -> F.Column:
-        return F.floor(F.unix_date(day) / length)
-
-    daily = touches(events, campaigns).groupBy("customer_id", "day", "campaign_id").agg(
-        F.count("*").alias("touches"), F.min("at").alias("first"), F.max("at").alias("last")).withColumn("period", period(F.col("day")))
-    wanted = orders.select("order_id", "customer_id", "order_date", "revenue", F.explode(F.array_distinct(F.array(
-        period(F.col("order_date")), period(F.date_sub("order_date", lookback_days))))).alias("period"))
-    near = F.col("day").between(F.date_sub("order_date", lookback_days), F.col("order_date"))
-    shares = (wanted.join(daily, ["customer_id", "period"]).filter(near).groupBy("order_id", "campaign_id")
-              .agg(F.first("revenue").alias("revenue"), F.sum("touches").alias("touches"), F.min("first").alias("first"), F.max("last").alias("last")))
-    whole = shares.groupBy("order_id").agg(F.sum("touches").alias("all"), F.min("first").alias("order_first"), F.max("last").alias("order_last"))
-    earned = shares.join(whole, "order_id").groupBy("campaign_id").agg(
-        amount_sum(F.when(F.col("first") == F.col("order_first"), F.col("revenue"))).alias("first_touch_revenue"),
-        amount_sum(F.when(F.col("last") == F.col("order_last"), F.col("revenue"))).alias("last_touch_revenue"),
-        F.sum(F.col("revenue").cast("double") * F.col("touches") / F.col("all")).alias("linear_revenue"))
+    found = touches(events, campaigns)
+    ends = found.groupBy("customer_id", "day").agg(
+        F.count("*").alias("touches"), F.min_by("campaign_id", "at").alias("first"), F.max_by("campaign_id", "at").alias("last"))
+    purchases = orders.groupBy("customer_id", F.col("order_date").alias("day")).agg(amount_sum(F.col("revenue")).alias("paid"))
+    by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("day"))
+    before, after = by_day.rangeBetween(-lookback_days, 0), by_day.rangeBetween(0, lookback_days)
+    days = ends.unionByName(purchases, allowMissingColumns=True).select(
+        "customer_id", "day", "touches", "paid", F.sum("touches").over(before).alias("all"),
+        F.first("first", ignorenulls=True).over(before).alias("first"), F.last("last", ignorenulls=True).over(before).alias("last"))
+    # What one touch of a day earns: its share of every purchase that looks back on it.
+    worth = days.withColumn("each", F.sum(F.col("paid").cast("double") / F.col("all")).over(after)).filter("touches is not null and each is not null")
+    linear = (found.groupBy("customer_id", "day", "campaign_id").count().join(worth.select("customer_id", "day", "each"), ["customer_id", "day"])
+              .select("campaign_id", (F.col("count") * F.col("each")).alias("linear_revenue")))
+    outer = days.filter("paid is not null and first is not null").select(F.explode(F.array(
+        F.struct(F.col("first").alias("campaign_id"), F.col("paid").alias("first_touch_revenue"), F.lit(None).cast(AMOUNT).alias("last_touch_revenue")),
+        F.struct(F.col("last").alias("campaign_id"), F.lit(None).cast(AMOUNT).alias("first_touch_revenue"), F.col("paid").alias("last_touch_revenue")))).alias("of"))
+    earned = outer.select("of.*").unionByName(linear, allowMissingColumns=True).groupBy("campaign_id").agg(
+        amount_sum(F.col("first_touch_revenue")).alias("first_touch_revenue"), amount_sum(F.col("last_touch_revenue")).alias("last_touch_revenue"),
+        F.sum("linear_revenue").alias("linear_revenue"))
     recorded = marketing_roi_by_campaign(campaigns, order_campaigns, orders).select("campaign_id", F.col("attributed_revenue").alias("recorded_revenue"))
     return recorded.join(earned, "campaign_id", "left").select(
         "campaign_id", *[F.coalesce(c, zero_amount()).cast(AMOUNT).alias(c) for c in ("first_touch_revenue", "last_touch_revenue")],

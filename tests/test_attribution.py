@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from basketlake.plans.attribution import attribute_revenue_by_path, removal_effects
+from basketlake.plans.attribution import attribute_revenue_by_path, compare_attribution_models, removal_effects
 from basketlake.plans.drift import load_drift, load_summaries
 from basketlake.plans.reach import daily_reach, reach_over_periods
 
@@ -69,6 +71,38 @@ def test_revenue_by_path(spark):
     assert sum(r.revenue for r in got.values()) == pytest.approx(paid, abs=0.05)
 
 
+def test_attribution_models_of_busy_accounts(spark):
+    draw = random.Random(5)
+    # Made-up accounts with many orders and visits on the same days.
+    who = ["C1", "C1", "C1", "C2"]
+    events = [(f"E{k:03d}", draw.choice([*who, None]), draw.choice(["M1", "M2", "M3", "M9", None]), dt.datetime(2024, 3, draw.randint(1, 28), draw.randint(0, 2)))
+              for k in range(120)]
+    orders = [(f"O{k}", draw.choice([*who, "C3"]), DAY + dt.timedelta(draw.randint(0, 40)), draw.randint(1, 900)) for k in range(200)]
+    first, last, linear = Counter(), Counter(), Counter()
+    for _, customer, day, paid in orders:
+        seen = sorted((at, event, campaign) for event, own, campaign, at in events
+                      if own == customer and campaign not in (None, "M9") and 0 <= (day - at.date()).days <= 4)
+        if seen:
+            first[seen[0][2]] += paid
+            last[seen[-1][2]] += paid
+            for _, _, campaign in seen:
+                linear[campaign] += paid / len(seen)
+
+    sold = spark.createDataFrame(orders, "order_id string, customer_id string, order_date date, revenue int").selectExpr(
+        "order_id", "customer_id", "order_date", "cast(revenue as decimal(18,2)) revenue")
+    found = compare_attribution_models(
+        spark.createDataFrame([(f"M{k}", "email", 10) for k in range(1, 5)], "campaign_id string, channel string, cost int").withColumn("cost", F.col("cost").cast("decimal(12,2)")),
+        spark.createDataFrame([("O1", "M4")], "order_id string, campaign_id string"), sold,
+        spark.createDataFrame(events, "event_id string, customer_id string, campaign_id string, event_time timestamp"), 4)
+    rows = {r.campaign_id: r for r in found.collect()}
+    assert set(rows) == {"M1", "M2", "M3", "M4"} and rows["M4"].recorded_revenue == orders[1][3]
+    for name, row in rows.items():
+        assert (row.first_touch_revenue, row.last_touch_revenue) == (first[name], last[name])
+        assert row.linear_revenue == pytest.approx(linear[name])
+    # Orders and touches are never paired, which would grow with the product of their numbers.
+    assert not re.search(r"hashpartitioning\(order_id#\d+, campaign_id", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_no_purchases_give_no_effect():
     assert removal_effects([]) == {}
     assert removal_effects([("start", "M1", 2), ("M1", "lost", 2)]) == {"M1": 0.0}
