@@ -8,8 +8,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from basketlake.plans.matching import (DIFFERENT, EQUAL, ONE_TYPO, agreement, match_probabilities, match_quality,
-                                       match_registrations)
+from basketlake.plans.matching import (DIFFERENT, EQUAL, ONE_TYPO, agreement, candidate_pairs, match_probabilities,
+                                       match_quality, match_registrations)
 
 SCHEMA = "customer_id string, first_name string, last_name string, email string, country string"
 
@@ -61,6 +61,21 @@ def test_a_mailbox_shared_by_many_still_tells_its_people_apart(spark):
     assert sum(got[r[0]] == f"C{int(r[0][1:]):06d}" for r in again) >= 0.97 * len(again)
 
 
+def test_candidates_are_found_without_copying_texts_per_variant(spark):
+    rows = people(60) + [("C1", None, "ko", "ab@x.example", None), ("C1", "ko", None, "ab@x.example", None)]
+    again = [(f"R{k}", f, n, e[1:], c) for k, (_, f, n, e, c) in enumerate(rows)]
+
+    def side(who, prefix):
+        return spark.createDataFrame(who, ", ".join(f"{prefix}{c} string" for c in ("id", "first_name", "last_name", "email", "country")))
+
+    pairs = candidate_pairs(side(rows, "c_"), side(again, "r_"))
+    want = {(*r, *c) for r in again for c in rows if r[3] == c[3][1:]}
+    found = [tuple(p) for p in pairs.collect()]
+    assert len(found) == len(set(found)) and want <= set(found)
+    copied = [line for line in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "Generate explode" in line]
+    assert copied and not any("country" in line for line in copied)
+
+
 def test_no_customers_or_no_registrations(spark):
     some, none = people(3), []
     assert match_registrations(spark.createDataFrame(some, SCHEMA), registered(spark, none)).count() == 0
