@@ -6,7 +6,8 @@ orders, visits and links that landed long before; a changed order changes its
 months, its buyer and its campaigns.  At each step the rows concerned are set
 apart, worked out anew by the same rules as a full build, and put in place of
 the old ones; all others are left as they are.  The first run takes in all
-loads and is the full build.
+loads and is the full build: it has nothing to compare or to set apart, so it
+writes every table once and follows no effects.
 
 Silver tables are kept together with the current rows that fail their rules,
 since a later load can make those valid.
@@ -32,7 +33,6 @@ from basketlake.plans import silver as S
 from basketlake.session import ensure_utc
 from basketlake.sources.landed import LOADED_TABLES, read_landed
 from basketlake.sources.snapshots import Snapshot
-from basketlake.sources.tables import publish_and_read
 
 REPORT = "table_name string, inserted bigint, updated bigint, deleted bigint, rows bigint"
 KEYS = {
@@ -94,6 +94,7 @@ class Refresh:
         self.spark, self.as_of, self.state = spark, as_of, Snapshot(spark, state_root)
         self.raw = {name: read_landed(spark, landing_root, name) for name in LOADED_TABLES}
         self.specs = read_landed(spark, landing_root, "category_specs")
+        self.first = not self.state.parts
         self.new = {}
         for name, rows in self.raw.items():
             later = F.col("batch_id") > self.state.taken.get(name, -1)
@@ -103,7 +104,19 @@ class Refresh:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Rows that several steps look at, written once; later plans start from them."""
-        return publish_and_read(rows, self.state.run, "steps")
+        return self.state.step(rows)
+
+    def only(self, rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+        """The ``rows`` that a step concerns; in the first run that is all of them."""
+        return rows if self.first else _among(rows, ids, key)
+
+    def touched(self, ids: DataFrame) -> DataFrame:
+        """Keys whose rows are worked out anew; the first run does not look at them.
+
+        They are written so that Spark knows how few they are, and sends them
+        to the rows of large tables rather than shuffling those.
+        """
+        return ids if self.first else self.keep(ids)
 
     def put(self, name: str, old: DataFrame, new: DataFrame, part: Column | None = None) -> tuple[DataFrame, DataFrame]:
         """Replace the ``old`` rows of a table by ``new`` ones and count what changed.
@@ -111,9 +124,16 @@ class Refresh:
         Returns the whole table as it is now, and the valid rows that changed.
         """
         keys, silver = KEYS[name], name in SILVER_COLUMNS
-        old, new = self.keep(old) if silver else old, self.keep(new)
         columns = SILVER_COLUMNS.get(name, [c for c in new.columns if c not in keys])
         extra = ["category"] if name == "silver_orders" else []
+        if self.first:
+            self.like[name] = new
+            self.state.replace(name, new, part)
+            self.counts[name] = self.state.rows(name), 0, 0
+            version = F.struct(*columns, *extra)
+            return self.table(name), _valid(self.table(name)).select(
+                F.struct(*keys).alias("key"), F.when(F.lit(False), version).alias("old"), version.alias("new"))
+        new = self.keep(new)
         changed = _changed(old, new, keys, [*columns, *extra])
         changed = self.keep(changed) if silver else changed
         before, after = F.col("old").isNull(), F.col("new").isNull()
@@ -142,7 +162,7 @@ class Refresh:
         arrived = self.new[source]
         cleansed = {"customers": S.cleanse_customers, "products": S.cleanse_products, "campaigns": S.cleanse_campaigns}[source](arrived)
         stored = self.state.read(name, current(arrived))
-        old = _among(stored, cleansed, key)
+        old = self.keep(_among(stored, self.touched(_ids(key, cleansed)), key))
         versions = old.select(*arrived.columns).unionByName(arrived)
         self.state.append(f"unkeyed_{source}", S.key_rejects(cleansed, key))
         return self.put(name, old, current(versions))
@@ -152,24 +172,23 @@ class Refresh:
         cleansed = S.cleanse_orders(arrived)
 
         def checked(versions: DataFrame) -> DataFrame:
-            latest = S.current_orders(versions)
-            rows = S.check_orders(latest, _among(_valid(customers), latest, "customer_id"), _among(_valid(products), latest, "product_id"), self.as_of)
+            named = S.cleanse_orders(versions)
+            rows = S.check_orders(S.current_orders(versions), self.only(_valid(customers), named, "customer_id"),
+                                  self.only(_valid(products), named, "product_id"), self.as_of)
             return rows.select(*arrived.columns, "revenue", "category", FAILED)
 
         stored = self.state.read("silver_orders", checked(arrived))
-        marks = [_ids("order_id", cleansed), changed_customers, changed_products]
-        marked = stored
-        for k, ids in enumerate(marks):
-            marked = marked.join(ids.withColumn(f"hit{k}", F.lit(True)), ids.columns[0], "left")
-        old = self.keep(marked.filter("hit0 or hit1 or hit2").select(*stored.columns))
+        # Orders are found by their ids alone, so that whole rows are matched once.
+        of_parents = [_among(stored.select("order_id", *ids.columns), ids, *ids.columns) for ids in (changed_customers, changed_products)]
+        old = self.keep(_among(stored, self.touched(_ids("order_id", cleansed, *of_parents)), "order_id"))
         self.state.append("unkeyed_retail_orders", S.key_rejects(cleansed, "order_id"))
         return self.put("silver_orders", old, checked(old.select(*arrived.columns).unionByName(arrived)), order_month())
 
     def events(self, customers, changed_customers) -> tuple[DataFrame, DataFrame]:
-        first = self.keep(S.first_events(self.new["website_events"]))
+        first = self.touched(S.first_events(self.new["website_events"]))
 
         def checked(events: DataFrame) -> DataFrame:
-            return S.check_events(events, _among(_valid(customers), events, "customer_id")).select(*S.SILVER_EVENT_COLUMNS, FAILED)
+            return S.check_events(events, self.only(_valid(customers), events, "customer_id")).select(*S.SILVER_EVENT_COLUMNS, FAILED)
 
         stored = self.state.read("silver_website_events", checked(first))
         seen = _among(stored.select("event_id"), first, "event_id")
@@ -181,11 +200,11 @@ class Refresh:
         arrived = self.new["order_campaigns"].select(norm_id("order_id").alias("order_id"), norm_id("campaign_id").alias("campaign_id"))
 
         def checked(links: DataFrame) -> DataFrame:
-            return S.checked_order_campaigns(links, _among(_valid(orders), links, "order_id"), _valid(campaigns))
+            return S.checked_order_campaigns(links, self.only(_valid(orders), links, "order_id"), _valid(campaigns))
 
         stored = self.state.read("silver_order_campaigns", checked(arrived))
         marked = stored
-        for k, ids in enumerate([_ids("order_id", arrived, changed_orders), changed_campaigns]):
+        for k, ids in enumerate([self.touched(_ids("order_id", arrived, changed_orders)), changed_campaigns]):
             marked = marked.join(ids.withColumn(f"hit{k}", F.lit(True)), ids.columns[0], "left")
         old = self.keep(marked.filter("hit0 or hit1").select(*stored.columns))
         return self.put("silver_order_campaigns", old, checked(old.drop(FAILED).union(arrived)))
@@ -215,7 +234,7 @@ class Refresh:
             other = F.col("old").isNull() | F.col("new").isNull()
             if column:
                 other |= ~F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}"))
-            return changed.filter(other).select(f"key.{key}")
+            return self.touched(changed.filter(other).select(f"key.{key}"))
 
         registered = differ(new_customers, "customer_id", "registration_date")
         (orders, new_orders), (events, new_events) = together(
@@ -226,33 +245,33 @@ class Refresh:
         buyers = _ids("customer_id", new_customers.select("key.customer_id"), _either(new_orders, "customer_id"))
 
         def by_month() -> None:
-            months = self.keep(_either(new_orders, "order_date").select(GS.month_of().alias("month")).distinct())
-            sold = _valid(self.table("silver_orders", months))
+            months = self.touched(_either(new_orders, "order_date").select(GS.month_of().alias("month")).distinct())
+            sold = orders if self.first else _valid(self.table("silver_orders", months))
             self.gold("revenue_by_month_category", months, GS.revenue_by_month_category(sold))
             self.gold("average_order_value_by_month", months, GS.average_order_value_by_month(sold))
             self.gold("repeat_purchase_rate_by_month", months, GS.repeat_purchase_rate_by_month(sold))
 
         def by_day() -> None:
-            days = self.keep(_either(new_events, "event_time").select(F.to_date("event_time").alias("day")).distinct())
-            visits = _valid(self.table("silver_website_events", days.select(F.trunc("day", "month")).distinct()))
-            visits = _among(visits.withColumn("day", F.to_date("event_time")), days, "day").drop("day")
+            days = self.touched(_either(new_events, "event_time").select(F.to_date("event_time").alias("day")).distinct())
+            visits = events if self.first else _valid(self.table("silver_website_events", days.select(F.trunc("day", "month")).distinct()))
+            visits = self.only(visits.withColumn("day", F.to_date("event_time")), days, "day").drop("day")
             self.gold("conversion_rate_daily", days, GW.conversion_rate_daily(visits))
 
         def by_campaign() -> None:
             of_orders = _among(links, new_orders.select("key.order_id"), "order_id")
-            touched = self.keep(_ids("campaign_id", new_campaigns.select("key.campaign_id"), new_links.select("key.campaign_id"), of_orders))
-            counted = _among(links, touched, "campaign_id")
+            touched = self.touched(_ids("campaign_id", new_campaigns.select("key.campaign_id"), new_links.select("key.campaign_id"), of_orders))
+            counted = self.only(links, touched, "campaign_id")
             self.gold("marketing_roi_by_campaign", touched, GC.marketing_roi_by_campaign(
-                _among(campaigns, touched, "campaign_id"), counted, _among(orders, counted, "order_id")))
+                self.only(campaigns, touched, "campaign_id"), counted, self.only(orders, counted, "order_id")))
 
         def by_customer() -> None:
-            bought = self.keep(buyers)
+            bought = self.touched(buyers)
             self.gold("customer_lifetime_value", bought, GS.customer_lifetime_value(
-                _among(customers, bought, "customer_id"), _among(orders, bought, "customer_id"), self.as_of))
+                self.only(customers, bought, "customer_id"), self.only(orders, bought, "customer_id"), self.as_of))
 
         def by_visitor() -> None:
-            seen = self.keep(_ids("customer_id", buyers, _either(new_events, "customer_id")))
-            self.gold("customer_summary", seen, GC.customer_summary(*[_among(rows, seen, "customer_id") for rows in (customers, orders, events)]))
+            seen = self.touched(_ids("customer_id", buyers, _either(new_events, "customer_id")))
+            self.gold("customer_summary", seen, GC.customer_summary(*[self.only(rows, seen, "customer_id") for rows in (customers, orders, events)]))
 
         together(self.spark, by_month, by_day, by_campaign, by_customer, by_visitor)
 

@@ -20,6 +20,8 @@ from basketlake.sources.tables import current_version, publish
 
 LIST = "kind string, name string, part string, path string, rows bigint"
 WHOLE = "all"
+# Tables and steps are written once and read a few times, so size counts for more than speed.
+PACKED = {"compression": "zstd"}
 
 
 class Snapshot:
@@ -46,23 +48,27 @@ class Snapshot:
         paths = [path for part, (path, _) in found.items() if parts is None or part in parts]
         return self.spark.read.schema(like.schema).parquet(*paths) if paths else like.filter(F.lit(False))
 
+    def step(self, rows: DataFrame) -> DataFrame:
+        """``rows`` written for the rest of this run, outside all tables."""
+        return self.spark.read.schema(rows.schema).parquet(publish(rows, self.run, "steps", options=PACKED))
+
     def replace(self, name: str, rows: DataFrame, part: Column | None = None, parts: list[str] | None = None) -> None:
         """Write ``rows`` in place of the listed partitions (default: of the whole table)."""
         valid = F.count_if(F.size(FAILED) == 0) if FAILED in rows.columns else F.count(F.lit(1))
         if part is None:
-            path = publish(rows, self.run, name)
+            path = publish(rows, self.run, name, options=PACKED)
             self.parts[name] = {WHOLE: (path, self.spark.read.schema(rows.schema).parquet(path).agg(valid).first()[0])}
             return
         spread = rows.withColumn("part", part)
-        # Each partition gets few files, and a heavy one still spreads over tasks.
-        path = publish(spread.repartitionByRange("part", rows.columns[0]), self.run, name, ["part"])
+        # Each partition gets few files, and a heavy one still spreads over tasks; ranges would need the rows worked out twice.
+        path = publish(spread.hint("rebalance", F.col("part")), self.run, name, ["part"], options=PACKED)
         written = self.spark.read.schema(spread.schema).parquet(path).groupBy("part").agg(valid.alias("rows")).collect()
         kept = {k: v for k, v in self.parts.get(name, {}).items() if parts is not None and k not in parts}
         self.parts[name] = kept | {r.part: (f"{path}/part={r.part}", r.rows) for r in written}
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` as a partition of their own."""
-        path = publish(rows, self.run, name)
+        path = publish(rows, self.run, name, options=PACKED)
         count = self.spark.read.schema(rows.schema).parquet(path).count()
         if count:
             self.parts.setdefault(name, {})[path] = (path, count)

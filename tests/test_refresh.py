@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from shop_fixture import EVENTS, ORDERS, land
 from support import data_dir, rows_of_spark
 
 from basketlake.plans import refresh
@@ -34,3 +37,10 @@ def test_refreshed_tables_equal_a_full_build(spark, scratch, monkeypatch, scale)
         assert quarantined_rows(spark, state, f"silver_{name}").count() == built[f"quarantine_{name}"][0].count()
     again = refresh_tables(spark, root, state).collect()
     assert all((r.inserted, r.updated, r.deleted, r.rows) == (0, 0, 0, report[r.table_name].rows) for r in again)
+
+
+def test_a_first_build_writes_every_row_once(spark, scratch):
+    root, state = land(spark, f"{scratch}/shop"), f"{scratch}/state"
+    report = {r.table_name: r for r in refresh_tables(spark, root, state).collect()}
+    assert (report["silver_orders"].inserted, report["silver_website_events"].inserted) == (len(ORDERS), len(EVENTS))
+    assert sum(spark.read.parquet(str(step)).count() for step in Path(state).glob("runs/*/steps/*")) == 0
