@@ -83,13 +83,15 @@ FROM silver_campaigns LEFT JOIN earned USING (campaign_id) LEFT JOIN recorded US
 START, BOUGHT, LOST = "start", "bought", "lost"
 
 
-def path_steps(found: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(steps, revenue)``: how often each step follows another, and the revenue of purchases with touches before them.
+def path_steps(found: DataFrame, orders: DataFrame) -> DataFrame:
+    """How often each step follows another, and the revenue of the purchases that a step led to.
 
     All orders of a customer's day are one purchase.  A path holds the touches
     after the purchase day before, up to its own.  Steps within a day come
     from that day's touches alone; across days, one row per customer and day
-    is enough, so no customer's page views are sorted in one go.
+    is enough, so no customer's page views are sorted in one go.  Each such
+    row tells the step to its first touch and, where a path ends, the last
+    one, so the days are worked out once.
     """
     in_day = Window.partitionBy("customer_id", "day").orderBy("at")
     within = (found.select(F.lag("campaign_id").over(in_day).alias("step"), F.col("campaign_id").alias("next"))
@@ -99,16 +101,20 @@ def path_steps(found: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFram
     purchases = orders.groupBy("customer_id", F.col("order_date").alias("day")).agg(amount_sum(F.col("revenue")).alias("paid"))
     by_day = Window.partitionBy("customer_id").orderBy("day")
     earlier = F.count("paid").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    days = days.join(purchases, ["customer_id", "day"], "full").withColumn("path", earlier)
+    days = (days.join(purchases, ["customer_id", "day"], "full")
+            .withColumn("path", earlier).withColumn("is_last", F.lead(F.lit(True)).over(by_day).isNull()))
     along = Window.partitionBy("customer_id", "path").orderBy("day")
-    before = F.coalesce(F.last("last", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(START))
-    across = (days.withColumn("step", before).filter("first is not null").groupBy("step", F.col("first").alias("next")).agg(F.count("*").alias("times")))
-
-    paths = days.groupBy("customer_id", "path").agg(F.max_by("last", F.when(F.col("last").isNotNull(), F.col("day"))).alias("step"),
-                                                    F.max("paid").alias("paid")).filter("step is not null")
-    ends = paths.groupBy("step", F.when(F.col("paid").isNull(), LOST).otherwise(BOUGHT).alias("next")).agg(F.count("*").alias("times"))
-    steps = within.union(across).union(ends).groupBy("step", "next").agg(F.sum("times").alias("times"))
-    return steps, paths.agg(F.coalesce(amount_sum(F.col("paid")), zero_amount()).alias("revenue"))
+    before = F.last("last", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("before", before).withColumn("reached", F.coalesce("last", "before"))
+    bought, nothing = F.col("paid").isNotNull(), F.lit(None).cast(AMOUNT)
+    across = F.when(F.col("first").isNotNull(), F.struct(
+        F.coalesce("before", F.lit(START)).alias("step"), F.col("first").alias("next"), nothing.alias("paid")))
+    end = F.when(F.col("reached").isNotNull() & (bought | F.col("is_last")), F.struct(
+        F.col("reached").alias("step"), F.when(bought, BOUGHT).otherwise(LOST).alias("next"), F.col("paid").cast(AMOUNT).alias("paid")))
+    between = (days.select(F.explode(F.array_compact(F.array(across, end))).alias("of")).groupBy("of.step", "of.next")
+               .agg(F.count("*").alias("times"), amount_sum(F.col("of.paid")).alias("paid")))
+    return (between.unionByName(within, allowMissingColumns=True).groupBy("step", "next")
+            .agg(F.sum("times").alias("times"), amount_sum(F.col("paid")).alias("paid")))
 
 
 def removal_effects(steps: list[tuple[str, str, int]]) -> dict[str, float]:
@@ -146,9 +152,9 @@ def attribute_revenue_by_path(campaigns: DataFrame, orders: DataFrame, events: D
 
     The number of steps between campaigns is all that reaches the driver.
     """
-    steps, paid = path_steps(touches(events, campaigns), orders)
-    effects = removal_effects([tuple(r) for r in steps.collect()])
-    revenue, total = float(paid.first().revenue), sum(effects.values())
+    steps = path_steps(touches(events, campaigns), orders).collect()
+    effects = removal_effects([(r.step, r.next, r.times) for r in steps])
+    revenue, total = float(sum(r.paid for r in steps if r.paid is not None)), sum(effects.values())
     rows = [(name, round(effect, 6), round(revenue * effect / total, 2) if total else 0.0) for name, effect in effects.items()]
     found = campaigns.sparkSession.createDataFrame(rows, "campaign_id string, removal_effect double, revenue double")
     return campaigns.select("campaign_id").join(found, "campaign_id", "left").fillna(0.0, ["removal_effect", "revenue"])

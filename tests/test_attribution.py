@@ -71,6 +71,21 @@ def test_revenue_by_path(spark):
     assert sum(r.revenue for r in got.values()) == pytest.approx(paid, abs=0.05)
 
 
+def test_paths_read_every_order_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(revenue):
+        read.add(1)
+        return revenue
+
+    # Made-up orders and visits of one customer.
+    orders = spark.createDataFrame([("O1", "C1", DAY, 10), ("O2", "C1", DAY + dt.timedelta(2), 20)], "order_id string, customer_id string, order_date date, revenue int")
+    events = spark.createDataFrame([("E1", "C1", "M1", dt.datetime(2024, 3, 1, 9))], "event_id string, customer_id string, campaign_id string, event_time timestamp")
+    orders = orders.withColumn("revenue", F.udf(counted, "int")("revenue").cast("decimal(18,2)"))
+    found = attribute_revenue_by_path(spark.createDataFrame([("M1",)], "campaign_id string"), orders, events).collect()
+    assert [tuple(r) for r in found] == [("M1", 1.0, 10.0)] and read.value == 2
+
+
 def test_attribution_models_of_busy_accounts(spark):
     draw = random.Random(5)
     # Made-up accounts with many orders and visits on the same days.
